@@ -44,7 +44,7 @@ def stack_vectors(values) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in values])
 
 
-def _unit_rows(m: np.ndarray) -> np.ndarray:
+def unit_rows(m: np.ndarray) -> np.ndarray:
     norms = np.sqrt((m * m).sum(axis=1))
     norms[norms == 0] = 1.0
     return m / norms[:, None]
@@ -62,7 +62,7 @@ def block_topk(Q: np.ndarray, qids: np.ndarray, C: np.ndarray, cids: np.ndarray,
     if nq == 0 or nc == 0 or k <= 0:
         return empty
     if metric == "cosine":
-        D = 1.0 - _unit_rows(Q) @ _unit_rows(C).T
+        D = 1.0 - unit_rows(Q) @ unit_rows(C).T
         tol = np.full(nq, 1e-9)
     elif metric == "l2":
         qq = (Q * Q).sum(axis=1)
