@@ -133,3 +133,21 @@ SELECT count(*) AS n_checked,
        count(*) - (SELECT count(*) FROM (SELECT DISTINCT e FROM c)) AS n_repeated
 FROM c
 """
+
+
+def ingest_transactions(spark: SparkSession, base: str) -> DataFrame:
+    """Typed table of the latest valid version of each feed transaction.
+
+    The feed is read with its fixed schema, every invalid row is written to a
+    quarantine table with the names of its failed checks, and the typed
+    table is written; the same input always gives the same table.
+    """
+    from txnsentry.operators import ingest
+    from txnsentry.sources.tables import read_feed, table_path
+
+    out = run_folder(spark, "ingest_transactions")
+    checked = ingest.check_feed(read_feed(spark, table_path(base, "txn_feed"))).persist()
+    ingest.quarantined_rows(checked).write.parquet(f"{out}/quarantine")
+    ingest.latest_by_key(ingest.typed_rows(checked)).write.parquet(f"{out}/transactions")
+    checked.unpersist()
+    return spark.read.parquet(f"{out}/transactions")
