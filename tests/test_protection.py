@@ -13,6 +13,7 @@ def test_mask_matches_sql(spark, sf001, duck001):
 
 
 def test_mask_examples(spark):
+    # Made-up identifiers for the test.
     df = spark.createDataFrame([(1, "123456789"), (2, "1234"), (3, None), (4, "ab")], "id long, ssn string")
     got = {r["id"]: r["ssn"] for r in ops.mask_columns(df, ["ssn"]).collect()}
     assert got == {1: "*****6789", 2: "****", 3: None, 4: "**"}

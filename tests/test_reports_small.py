@@ -35,6 +35,7 @@ def test_remaining_quota_counts_window_only(spark):
 
 
 def test_alert_fields(spark):
+    # Made-up scores and transactions for the test.
     scores = spark.createDataFrame(
         [(1, "t1", 0.5, [1, 2], [0.0, 1.0], True, 0.125), (2, "t2", 0.1, [2], [0.0], False, 0.1),
          (3, None, 0.9, [3], [0.0], True, 1.0)],

@@ -67,7 +67,7 @@ def test_alert_stream_equals_bulk_update(spark, sf001, split_dir):
     assert state.exceptAll(bulk).count() == 0 and bulk.exceptAll(state).count() == 0
 
 
-def _arrival_order_reference(rows, limit, window_us):
+def _arrival_order_brute_force(rows, limit, window_us):
     state, out = {}, {}
     seen = set()
     for rid, client, ts, recv in sorted(rows, key=lambda r: (r[3], r[0])):
@@ -88,7 +88,7 @@ def _arrival_order_reference(rows, limit, window_us):
     return out
 
 
-def test_rate_limit_stream_equals_arrival_order_reference(spark, sf001, split_dir):
+def test_rate_limit_stream_equals_arrival_order_brute_force(spark, sf001, split_dir):
     paths = _split(f"{sf001}/api_requests.parquet", str(split_dir), "api_requests", 4, "received_at")
     live = str(split_dir / "live")
     _stage(paths, live, 2)
@@ -100,6 +100,6 @@ def test_rate_limit_stream_equals_arrival_order_reference(spark, sf001, split_di
     got = {r["request_id"]: r["decision"] for r in got.collect()}
     rows = [(r["request_id"], r["client_id"], int(r["ts"].timestamp() * 1e6), int(r["received_at"].timestamp() * 1e6))
             for r in spark.read.parquet(f"{sf001}/api_requests.parquet").collect()]
-    want = _arrival_order_reference(rows, 3, 86400 * 1_000_000)
+    want = _arrival_order_brute_force(rows, 3, 86400 * 1_000_000)
     assert got == want
     assert set(want.values()) >= {"allowed", "refused"}
