@@ -14,6 +14,7 @@ CASES = [
     (jobs.merchant_frequency, jobs.MERCHANT_FREQUENCY_SQL),
     (jobs.impute_median, jobs.MEDIAN_FILLED_AMOUNT_SQL),
     (jobs.impute_mode, jobs.MODE_FILLED_COLUMNS_SQL),
+    (jobs.preprocess, jobs.FILLED_FEATURE_TABLE_SQL),
 ]
 
 

@@ -169,3 +169,62 @@ SELECT transaction_id,
        coalesce(category, (SELECT v FROM mc)) AS category
 FROM card_txns
 """
+
+FILLED_FEATURE_TABLE_SQL = r"""
+WITH base AS (
+  SELECT *, CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amt,
+         row_number() OVER () AS rid FROM card_txns),
+stats AS (
+  SELECT customer_id, avg(amt) AS m, stddev_samp(amt) AS sd FROM base GROUP BY customer_id),
+freq AS (
+  SELECT customer_id, merchant_id, count(*) AS f FROM base WHERE merchant_id IS NOT NULL
+  GROUP BY customer_id, merchant_id),
+prev AS (
+  SELECT rid, lag(date) OVER (PARTITION BY customer_id ORDER BY date, transaction_id) AS p
+  FROM base WHERE date IS NOT NULL),
+feat AS (
+  SELECT b.transaction_id, b.customer_id, b.merchant_id, b.date, b.amt AS amount, b.description, b.category,
+         b.is_fraud, b.received_at,
+         regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(
+           trim(regexp_replace(lower(coalesce(b.description, '')), '[^a-z]+', ' ', 'g')),
+           '\bcannot\b', 'can not', 'g'), '\bgimme\b', 'gim me', 'g'), '\bgonna\b', 'gon na', 'g'),
+           '\bgotta\b', 'got ta', 'g'), '\blemme\b', 'lem me', 'g'), '\bwanna\b', 'wan na', 'g')
+           AS cleaned_description,
+         CAST(isodow(b.date) - 1 AS DOUBLE) AS day_of_week, CAST(hour(b.date) AS DOUBLE) AS hour,
+         CASE WHEN b.date IS NULL THEN NULL WHEN isodow(b.date) >= 6 THEN 1.0 ELSE 0.0 END AS is_weekend,
+         b.rid
+  FROM base b),
+joined AS (
+  SELECT f.*, s.m AS customer_avg_amount, s.sd AS customer_std_amount,
+         (f.amount - s.m) / CASE WHEN s.sd = 0 THEN 1 ELSE s.sd END AS amount_zscore,
+         CAST(q.f AS DOUBLE) AS merchant_frequency
+  FROM feat f LEFT JOIN stats s USING (customer_id)
+  LEFT JOIN freq q ON q.customer_id = f.customer_id AND q.merchant_id = f.merchant_id),
+withgap AS (
+  SELECT j.*, g.p AS prev_tx_time,
+         (epoch_us(j.date) - epoch_us(g.p)) / 3.6e9 AS time_since_prev_tx
+  FROM joined j LEFT JOIN prev g USING (rid)),
+med AS (
+  SELECT median(amount) AS amount, median(day_of_week) AS day_of_week, median(hour) AS hour,
+         median(is_weekend) AS is_weekend, median(time_since_prev_tx) AS time_since_prev_tx,
+         median(customer_avg_amount) AS customer_avg_amount, median(customer_std_amount) AS customer_std_amount,
+         median(amount_zscore) AS amount_zscore, median(merchant_frequency) AS merchant_frequency
+  FROM withgap),
+mode_of AS (
+  SELECT
+    (SELECT customer_id FROM base WHERE customer_id IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS cu,
+    (SELECT merchant_id FROM base WHERE merchant_id IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS me,
+    (SELECT description FROM base WHERE description IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS de,
+    (SELECT category FROM base WHERE category IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS ca)
+SELECT w.transaction_id, coalesce(w.customer_id, mo.cu) AS customer_id, coalesce(w.merchant_id, mo.me) AS merchant_id,
+       w.date, coalesce(w.amount, md.amount) AS amount, coalesce(w.description, mo.de) AS description,
+       coalesce(w.category, mo.ca) AS category, w.is_fraud, w.received_at, w.cleaned_description,
+       coalesce(w.day_of_week, md.day_of_week) AS day_of_week, coalesce(w.hour, md.hour) AS hour,
+       coalesce(w.is_weekend, md.is_weekend) AS is_weekend, w.prev_tx_time,
+       coalesce(w.time_since_prev_tx, md.time_since_prev_tx) AS time_since_prev_tx,
+       coalesce(w.customer_avg_amount, md.customer_avg_amount) AS customer_avg_amount,
+       coalesce(w.customer_std_amount, md.customer_std_amount) AS customer_std_amount,
+       coalesce(w.amount_zscore, md.amount_zscore) AS amount_zscore,
+       coalesce(w.merchant_frequency, md.merchant_frequency) AS merchant_frequency
+FROM withgap w, med md, mode_of mo
+"""
