@@ -59,3 +59,17 @@ def test_missing_field_rule_is_one_failure(spark):
     assert [(v["field"], v["transaction_id"]) for v in viol] == [("timestamp", None)]
     report = {r["field"]: r for r in quality.validation_report(quality.violations(feed, rules), rules).collect()}
     assert report["timestamp"]["failures"] == 1 and report["transaction_id"]["is_valid"]
+
+
+def test_sketch_percentiles_are_scores_within_rank_bound(spark):
+    values = np.random.default_rng(5).exponential(size=3000).round(4)
+    df = spark.createDataFrame([(float(v),) for v in values], "anomaly_score double")
+    row = evaluation.score_quantiles_approx(df).first()
+    ordered = np.sort(values)
+    n = len(values)
+    assert row["n"] == n
+    for q, name in ((0.5, "p50"), (0.9, "p90"), (0.95, "p95"), (0.99, "p99")):
+        v = row[name]
+        assert v in set(values.tolist())
+        lo, hi = np.searchsorted(ordered, v, "left"), np.searchsorted(ordered, v, "right")
+        assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
