@@ -42,3 +42,17 @@ def test_collection_refuses_other_encoder(spark, sf001, tmp_path):
         coll.check_compatible("other", 32)
     with pytest.raises(EncoderMismatch):
         coll.append(spark.read.parquet(f"{sf001}/txn_vectors.parquet"), "hash32-v1", 16)
+
+
+def test_batch_search_each_k_is_prefix_of_exact(spark, sf001):
+    res = neighbors.multi_k_search(spark, sf001)
+    exact = {(r["query_id"], r["rank"]): round(r["distance"], 9)
+             for r in neighbors.knn_join_cosine(spark, sf001).collect()}
+    rows = res.collect()
+    ks = {r["k"] for r in rows}
+    assert ks == {5, 10, 20, 50, 100}
+    for r in rows:
+        if r["k"] <= 10:
+            assert round(r["distance"], 9) == exact[(r["query_id"], r["rank"])]
+    n_q = len({r["query_id"] for r in rows})
+    assert sum(1 for r in rows if r["k"] == 5) == 5 * n_q

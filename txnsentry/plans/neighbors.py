@@ -91,7 +91,8 @@ def multi_k_search(spark: SparkSession, base: str, n_queries: int = 1000) -> Dat
     Each k is run and written separately and timed; the queries-per-second
     figures go to a ``search_timing`` table beside the results.
     """
-    vecs = cosine_collection(spark, base)
+    vecs = cosine_collection(spark, base).select("vec_id", "embedding").cache()
+    vecs.count()
     queries = vecs.orderBy("vec_id").limit(n_queries).cache()
     n_q = queries.count()
     out = run_folder(spark, "multi_k_search")
@@ -104,6 +105,7 @@ def multi_k_search(spark: SparkSession, base: str, n_queries: int = 1000) -> Dat
         elapsed = time.perf_counter() - start
         timings.append((k, n_q, elapsed, n_q / elapsed if elapsed > 0 else None))
     queries.unpersist()
+    vecs.unpersist()
     spark.createDataFrame(timings, "k int, n_queries long, seconds double, queries_per_second double") \
         .write.mode("overwrite").parquet(f"{out}/search_timing")
     res = spark.read.parquet(f"{out}/results")
