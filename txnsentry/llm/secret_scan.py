@@ -30,7 +30,7 @@ FOUND = "array<struct<start:int,end:int,match:string>>"
 LEAST_RUN, LEAST_RATIO = 20, 0.5
 
 
-def _positions(gaps: Column, matches: Column, offset: Column | int = 0) -> Column:
+def match_positions(gaps: Column, matches: Column, offset: Column | int = 0) -> Column:
     """``(start, end, match)`` of matches, from the texts between them."""
     def step(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["gap"])
@@ -47,7 +47,7 @@ def _positions(gaps: Column, matches: Column, offset: Column | int = 0) -> Colum
 def _inside(runs: Column, pattern: str, kind: int) -> Column:
     """Finds of a pattern within runs, as spans of the text."""
     def of(run: Column) -> Column:
-        return _positions(F.split(run["match"], pattern, -1), F.regexp_extract_all(run["match"], F.lit(pattern), F.lit(0)),
+        return match_positions(F.split(run["match"], pattern, -1), F.regexp_extract_all(run["match"], F.lit(pattern), F.lit(0)),
                           run["start"])
     with_any = F.filter(runs, lambda r: r["match"].rlike(pattern))
     return _of_kind(F.flatten(F.transform(with_any, of)), kind)
@@ -65,7 +65,7 @@ def candidates(docs: DataFrame, text_col: str, carry: list[str]) -> DataFrame:
         "doc", "text", F.split("text", ASSIGNED, -1).alias("assign_gaps"), F.split("text", RUN, -1).alias("run_gaps"))
 
     def found(gaps: str, pattern: str) -> Column:
-        return F.when(F.size(gaps) > 1, _positions(F.col(gaps), F.regexp_extract_all("text", F.lit(pattern), F.lit(0)))) \
+        return F.when(F.size(gaps) > 1, match_positions(F.col(gaps), F.regexp_extract_all("text", F.lit(pattern), F.lit(0)))) \
             .otherwise(F.array().cast(FOUND))
 
     spans = split.select("doc", found("assign_gaps", ASSIGNED).alias("assigned"), found("run_gaps", RUN).alias("runs"))

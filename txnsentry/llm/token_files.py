@@ -1,7 +1,8 @@
 """Token ids as Arrow files of equal-length sequences that training jobs map into memory.
 
 A shard is an Arrow file whose batches hold two fixed-size lists per row: the
-ids and a mask that is 1 on tokens and 0 on the padding at the shard's end. Any
+ids and a mask, one bit each, that is set on tokens and not on the padding at
+the shard's end. Any
 sequence is found by its number without reading or copying the others. A small
 Arrow file beside it says where each document begins.
 
@@ -37,7 +38,7 @@ class _ShardWriter:
     """Writes ids as rows of ``length``, a batch of rows at a time."""
 
     def __init__(self, sink, length: int, id_type: pa.DataType, rows: int = 1024):
-        self.schema = pa.schema([("ids", pa.list_(id_type, length)), ("mask", pa.list_(pa.uint8(), length))])
+        self.schema = pa.schema([("ids", pa.list_(id_type, length)), ("mask", pa.list_(pa.bool_(), length))])
         self.file = pa.ipc.new_file(sink, self.schema)
         self.length, self.full, self.dtype = length, rows * length, id_type.to_pandas_dtype()
         self.held, self.n_held = [], 0
@@ -52,7 +53,7 @@ class _ShardWriter:
             self.held, self.n_held = [flat[whole:]], len(flat) - whole
 
     def _write(self, flat: np.ndarray, n_tokens: int) -> None:
-        mask = (np.arange(len(flat)) < n_tokens).astype(np.uint8)
+        mask = np.arange(len(flat)) < n_tokens
         lists = [pa.FixedSizeListArray.from_arrays(pa.array(v), self.length) for v in (flat, mask)]
         self.file.write_batch(pa.record_batch(lists, schema=self.schema))
 

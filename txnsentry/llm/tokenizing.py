@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 # Unicode white space without the plain space and the line feed.
 OTHER_SPACE = "\t\x0b\x0c\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SLICE_BYTES = 4_000_000
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 700_000
 
 
 class PieceEncoder:
@@ -87,7 +87,7 @@ class PieceEncoder:
         if len(self.slots) > self.cached_pieces:
             self._forget()
         found = list(map(self.slots.get, pieces))
-        new = [p for p, s in zip(pieces, found) if s is None]
+        new = list(dict.fromkeys(p for p, s in zip(pieces, found) if s is None))
         if new:
             encoded = self._encode_pieces(new)
             sizes = np.fromiter(map(len, encoded), np.int64, len(new))
