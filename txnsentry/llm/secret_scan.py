@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ KINDS = ("assign", "access", "hex", "random")
 FOUND = "array<struct<start:int,end:int,match:string>>"
 # Shorter runs say too little to be judged by the models; the ratio is natural logarithms per character.
 LEAST_RUN, LEAST_RATIO = 20, 0.5
+# Weight of a character's overall share, in counts.
+PRIOR = 5.0
 
 
 def match_positions(gaps: Column, matches: Column, offset: Column | int = 0) -> Column:
@@ -80,7 +83,8 @@ def character_model(found: DataFrame) -> list[float]:
     """Log-likelihood ratio of each pair of ASCII characters, random string against ordinary identifier.
 
     Counted over all finds; the counts of character pairs are all that
-    reaches the driver. Pairs never seen get one count in either model.
+    reaches the driver. A character's share after another is drawn towards its
+    share overall, so a model also judges characters it never saw follow.
     """
     value = F.regexp_replace("s.match", BEFORE_VALUE, "")
     random = found.select(F.explode("base").alias("s")).select(value.alias("word"), F.lit(1).alias("random"))
@@ -91,10 +95,15 @@ def character_model(found: DataFrame) -> list[float]:
               .groupBy("random", "pair").count().collect())
     symbols = sorted({c for row in counts for c in row.pair}) or ["a"]
     seen = {(row.random, row.pair): row["count"] for row in counts}
-    after = {(r, a): sum(seen.get((r, a + b), 0) for b in symbols) for r in (0, 1) for a in symbols}
+    after, ending = Counter(), Counter()
+    for (random_string, pair), n in seen.items():
+        after[random_string, pair[0]] += n
+        ending[random_string, pair[1]] += n
+    totals = [sum(n for (r, _), n in ending.items() if r == kind) for kind in (0, 1)]
 
     def log_share(r: int, a: str, b: str) -> float:
-        return math.log((seen.get((r, a + b), 0) + 1) / (after.get((r, a), 0) + len(symbols)))
+        alone = (ending[r, b] + 1) / (totals[r] + len(symbols))
+        return math.log((seen.get((r, a + b), 0) + PRIOR * alone) / (after[r, a] + PRIOR))
 
     return [log_share(1, chr(a), chr(b)) - log_share(0, chr(a), chr(b)) for a in range(128) for b in range(128)]
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from txnsentry.llm.storage import documents
 
 BUCKETS, DIMENSIONS, GRAMS = 1 << 21, 4, (3, 4, 5, 6)
-TRAINING_DOCUMENTS = 5000
+TRAINING_DOCUMENTS = 3500
 THRESHOLD = 0.3
 # A few telling words among hundreds leave a small mean; the softmax reads it at this scale.
 SCALE = 100.0
@@ -81,8 +81,8 @@ class ToxicityModel:
 def _bags(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(document, bucket, share)``: how much each n-gram weighs in a document's mean of word means."""
     parts = []
-    for a in range(0, len(texts), 250):
-        starts, codes, words = split_words(texts[a:a + 250])
+    for a in range(0, len(texts), 100):
+        starts, codes, words = split_words(texts[a:a + 100])
         grams, firsts = subwords(words)
         per_word = np.diff(np.append(firsts, len(grams)))
         doc_of = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
