@@ -219,7 +219,7 @@ def cluster_scores(vectors: DataFrame, clusters: DataFrame, threshold: float = 0
         id_col, "cluster", F.col("cluster_size").cast("long").alias("cluster_size"),
         dist.alias("distance_to_centroid"),
         (F.col("cluster") == -1).alias("is_anomalous_cluster"),
-        F.least(F.lit(1.0), dist / F.lit(threshold)).alias("anomaly_score_cluster"))
+        F.when(dist.isNotNull(), F.least(F.lit(1.0), dist / F.lit(threshold))).alias("anomaly_score_cluster"))
 
 
 def combine_scores(knn_scores: DataFrame, cluster_scores_df: DataFrame, id_col: str = "vec_id") -> DataFrame:

@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnsentry.functions.text import wall_clock
+
 SENSITIVE_COLUMNS = ("credit_card", "ssn", "password", "account_number", "api_key")
 
 
@@ -95,6 +97,6 @@ def remaining_quota(decisions: DataFrame, as_of: dt.datetime, limit: int = 100,
     """``max(0, limit - allowed requests in [as_of - window, as_of])`` per key."""
     lo = as_of - dt.timedelta(seconds=window_seconds)
     in_window = (F.col("allowed") & (F.col(ts_col) >= F.lit(lo).cast("timestamp_ntz"))
-                 & (F.col(ts_col) <= F.lit(as_of).cast("timestamp_ntz")))
+                 & (F.col(ts_col) <= wall_clock(as_of)))
     used = decisions.groupBy(key_col).agg(F.count_if(in_window).alias("_used"))
     return used.select(key_col, F.greatest(F.lit(0), F.lit(limit) - F.col("_used")).cast("int").alias("remaining"))

@@ -43,14 +43,12 @@ class Rule:
 # The default rule set: id present and unique, amount in bounds, description
 # present and of sensible length, timestamp parsable.
 DEFAULT_RULES = (
-    Rule("transaction_id", "not_null", {}, "Transaction ID must not be null"),
-    Rule("transaction_id", "unique", {}, "Transaction ID must be unique"),
-    Rule("amount", "range", {"min": "0", "max": "1000000"}, "Amount must be between 0 and 1,000,000"),
-    Rule("description", "not_null", {}, "Description must not be null"),
-    Rule("description", "string_length", {"min": "5", "max": "1000"},
-         "Description must be between 5 and 1000 characters"),
-    Rule("timestamp", "datetime", {"format": DEFAULT_DATETIME_FORMAT},
-         "Timestamp must be in the format YYYY-MM-DD HH:MM:SS"),
+    Rule("transaction_id", "not_null"),
+    Rule("transaction_id", "unique"),
+    Rule("amount", "range", {"min": "0", "max": "1000000"}),
+    Rule("description", "not_null"),
+    Rule("description", "string_length", {"min": "5", "max": "1000"}),
+    Rule("timestamp", "datetime", {"format": DEFAULT_DATETIME_FORMAT}),
 )
 
 
@@ -201,8 +199,8 @@ def embedding_profile(vectors: DataFrame, vec_col: str = "embedding") -> DataFra
         F.count_if("_present").alias("n_vectors"),
         F.min(F.when(F.col("_present"), F.col("_dim"))).cast("int").alias("min_dim"),
         F.max(F.when(F.col("_present"), F.col("_dim"))).cast("int").alias("max_dim"),
-        F.bool_or(F.when(F.col("_present"), F.col("_nan"))).alias("has_nan"),
-        F.bool_or(F.when(F.col("_present"), F.col("_inf"))).alias("has_inf"))
+        F.coalesce(F.bool_or(F.when(F.col("_present"), F.col("_nan"))), F.lit(False)).alias("has_nan"),
+        F.coalesce(F.bool_or(F.when(F.col("_present"), F.col("_inf"))), F.lit(False)).alias("has_inf"))
     elems = (per_row.where("_present").select(F.explode("_v").alias("x"))
              .select(F.col("x").cast("double").alias("x"))
              .where(~F.isnan("x") & (F.abs("x") != F.lit(INF))))

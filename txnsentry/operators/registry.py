@@ -56,6 +56,9 @@ def run_metrics_summary(run_log: DataFrame, host_samples: DataFrame) -> DataFram
     agg = rows.groupBy("metric", "kind").agg(
         F.avg("value").alias("mean"), F.stddev_pop("value").alias("std"),
         F.min("value").alias("min"), F.max("value").alias("max"), F.sum("value").alias("total"))
+    named = [(n, "gauge") for n in RUN_TIMINGS + HOST_GAUGES] + [(n, "counter") for n in RUN_COUNTERS]
+    # An empty log still has its metrics, without values.
+    agg = run_log.sparkSession.createDataFrame(named, "metric string, kind string").join(agg, ["metric", "kind"], "left")
     gauge = F.col("kind") == "gauge"
     return agg.select(
         "metric", "mean",

@@ -17,6 +17,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnsentry.functions.text import wall_clock
 from txnsentry.operators.clustering import ordered_index
 
 # Merchant categories and description templates of the generated data.
@@ -103,5 +104,5 @@ def generate_transactions(spark: SparkSession, n: int, merchants: DataFrame, n_c
     return rows.select(
         F.concat(F.lit("TXN_"), F.md5(F.concat_ws(":", F.lit(seed), F.lit("t"), rid))).alias("transaction_id"),
         "customer_id", "merchant_id",
-        F.timestamp_add("DAY", F.col("day"), F.lit(start).cast("timestamp_ntz")).alias("date"),
+        F.timestamp_add("DAY", F.col("day"), wall_clock(start)).alias("date"),
         "amount", description.alias("description"), "category", "is_fraud")
