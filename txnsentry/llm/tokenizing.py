@@ -20,8 +20,17 @@ import pyarrow.compute as pc
 
 # Unicode white space without the plain space and the line feed.
 OTHER_SPACE = "\t\x0b\x0c\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-SLICE_BYTES = 4_000_000
-CACHED_PIECES = 700_000
+SLICE_BYTES = 1_000_000
+CACHED_PIECES = 400_000
+
+
+def slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """Stretches of consecutive texts of about ``size`` bytes together; a longer text is alone or last in its own."""
+    parts = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)) // size
+    cuts = (np.flatnonzero(np.diff(parts)) + 1).tolist()
+    for a, b in zip([0, *cuts], [*cuts, len(texts)]):
+        if a < b:
+            yield texts[a:b]
 
 
 class PieceEncoder:

@@ -17,12 +17,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnsentry.llm.storage import documents
+from txnsentry.llm.tokenizing import slices
 
 BUCKETS, DIMENSIONS, GRAMS = 1 << 21, 4, (3, 4, 5, 6)
 TRAINING_DOCUMENTS = 3500
 THRESHOLD = 0.3
 # A few telling words among hundreds leave a small mean; the softmax reads it at this scale.
 SCALE = 100.0
+# Texts are scored in stretches of about this size, which bounds a task's memory.
+SLICE_BYTES = 1_000_000
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
@@ -70,8 +73,8 @@ class ToxicityModel:
     def score(self, texts: pa.Array) -> np.ndarray:
         """Probability of the toxic class for each text; null and empty ones are the empty word."""
         scores = []
-        for a in range(0, len(texts), 2000):
-            starts, codes, words = split_words(texts[a:a + 2000])
+        for part in slices(texts, SLICE_BYTES):
+            starts, codes, words = split_words(part)
             grams, firsts = subwords(words)
             odds = _means(_means(self.weights[grams], firsts)[codes], starts[:-1])
             scores.append(1 / (1 + np.exp(-np.clip(odds + self.bias, -30, 30))))
