@@ -21,6 +21,8 @@ from txnsentry.llm.tokenizing import shared_encoder
 
 # Work per token outside attention, in units of the attention work between two tokens.
 LINEAR_COST = 6144.0
+# A task also holds a block of sequences, so it remembers fewer encoded words than others do.
+CACHED_PIECES = 400_000
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -69,7 +71,7 @@ def pack_documents(docs: DataFrame, tokenizer_text: str, capacity: int = 4096, e
     block_tokens = capacity * sequences_at_once
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(tokenizer_text)
+        encoder = shared_encoder(tokenizer_text, CACHED_PIECES)
         context = TaskContext.get()
         next_sequence = (context.partitionId() if context else 0) << 36
         names, tokens, held = [], [], 0

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 # Unicode white space without the plain space and the line feed.
 OTHER_SPACE = "\t\x0b\x0c\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SLICE_BYTES = 1_000_000
-CACHED_PIECES = 400_000
+CACHED_PIECES = 700_000
 
 
 def slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
@@ -175,6 +175,6 @@ def _room(values: np.ndarray, size: int) -> np.ndarray:
 
 
 @functools.lru_cache(maxsize=2)
-def shared_encoder(tokenizer_text: str) -> PieceEncoder:
+def shared_encoder(tokenizer_text: str, cached_pieces: int = CACHED_PIECES) -> PieceEncoder:
     """The worker process's encoder, kept between tasks."""
-    return PieceEncoder(tokenizer_text)
+    return PieceEncoder(tokenizer_text, cached_pieces)
