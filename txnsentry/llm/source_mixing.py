@@ -3,8 +3,10 @@
 Every source's documents are shuffled and queued. A document's virtual finish
 time is the number of its source's tokens up to and including it, divided by
 the source's target. Taking documents in the order of these times serves every
-source in proportion to its target, and the mix ends where the total budget is
-used up. A source whose target exceeds its size is queued again, as a further
+source in proportion to its target. The targets add up to the total budget, so
+the budget is used up at time 1, where the mix ends; a document under way then
+is taken if at least half of it came before, so that a source misses its target
+by half a document at most. A source whose target exceeds its size is queued again, as a further
 pass over the same documents, up to a limit.
 """
 
@@ -17,8 +19,8 @@ from txnsentry.llm.storage import documents, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_PASSES = 3
-# Parts of a source's shuffled queue, and of the virtual time in which a source meets its target.
-QUEUE_PARTS, TIME_PARTS = 1024, 1024
+# Parts of a source's shuffled queue.
+QUEUE_PARTS = 1024
 
 
 def word_count(text: Column) -> Column:
@@ -58,8 +60,8 @@ def plan_mix(sizes: DataFrame, max_passes: int = MAX_PASSES, seed: int = 7) -> D
 
     Returned rows are distinct, with their number as ``copies``; equal rows
     share one fate. ``finish`` is the virtual finish time of the first pass.
-    The queue is cut into parts so that running sums never gather a source, or
-    a stretch of virtual time, in one task. The same table and seed give the
+    The queue is cut into parts so that running sums never gather a source in
+    one task. The same table and seed give the
     same mix. Empty sources and documents are queued but cost nothing.
     """
     rows = sizes.groupBy("doc_id", "source", "size").agg(F.count(F.lit(1)).alias("copies"))
@@ -76,28 +78,12 @@ def plan_mix(sizes: DataFrame, max_passes: int = MAX_PASSES, seed: int = 7) -> D
                     & (F.col("r.part") == F.col("p.part")))
               .select("r.doc_id", "r.source", "r.size", "r.copies", "source_size", "target",
                       (F.col("queued") + F.col("queued_before")).alias("queued")))
-    queued = stored(queued, "source-mix")
 
     def finish(k: Column) -> Column:
         return F.when(F.col("target") > 0, (k * F.col("source_size") + F.col("queued")) / F.col("target"))
 
-    passes = F.sequence(F.lit(0), F.lit(max_passes - 1))
-    times = (queued.where("target > 0").withColumn("k", F.explode(passes))
-             .select(finish(F.col("k")).alias("finish"), (F.col("size") * F.col("copies")).alias("size"))
-             .withColumn("part", F.floor(F.col("finish") * TIME_PARTS)))
-    total = F.sum("part_size").over(Window.orderBy("part"))
-    budget = queued.agg(F.sum(F.col("size") * F.col("copies"))).first()[0] or 0
-    edge = (times.groupBy("part").agg(F.sum("size").alias("part_size"))
-            .select("part", total.alias("total"), (total - F.col("part_size")).alias("before"))
-            .where(F.col("total") > budget).orderBy("part").first())
-    if edge is None:
-        last = float("inf")
-    else:
-        running = F.sum("size").over(Window.orderBy("finish").rangeBetween(Window.unboundedPreceding, 0))
-        last = (times.where(F.col("part") == edge.part).groupBy("finish").agg(F.sum("size").alias("size"))
-                .withColumn("total", running + edge.before).where(F.col("total") <= budget)
-                .agg(F.max("finish")).first()[0]) or edge.part / TIME_PARTS
-    taken = F.size(F.filter(passes, lambda k: finish(k) <= F.lit(last)))
+    half = F.col("size") * F.col("copies") / F.col("target") / 2
+    taken = F.size(F.filter(F.sequence(F.lit(0), F.lit(max_passes - 1)), lambda k: finish(k) - half <= 1))
     return queued.select("doc_id", "source", "size", "copies", "source_size", "target",
                          finish(F.lit(0)).alias("finish"),
                          F.when(F.col("target") > 0, taken).otherwise(F.lit(0)).alias("passes"))
