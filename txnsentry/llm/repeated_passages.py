@@ -1,12 +1,11 @@
-"""Passages that repeat across documents, by sparse suffix arrays.
-
-Only suffixes that begin at a minimiser are kept: the position whose next 20
-words have the smallest hash in some stretch of 31 positions. The choice follows
-from the words alone, so a passage of 50 words or more keeps the same suffixes
-wherever it stands. Suffixes are sorted by their words, neighbours from
-different documents are compared, and a match is extended to the right and to
-the left of the minimiser. A second ordering, by the words to the left, finds
-neighbours that agree there for longer.
+"""Passages that repeat across documents, by the windows of 50 words that make them up.
+
+A passage repeats if each window of 50 words in it stands in another document
+too. Comparing every window would be costly, so windows are sifted first: each
+has a minimiser, the smallest hash among its stretches of 20 words. It follows
+from the words alone, so equal windows have equal minimisers, and only windows
+whose minimiser occurs in several documents are compared. All holders of a
+window are then known, however many they are and whatever surrounds it.
 """
 
 from __future__ import annotations
@@ -19,135 +18,112 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txnsentry.llm.storage import documents
+from txnsentry.llm.storage import documents, stored
 
 KEY_WORDS, LEAST_WORDS = 20, 50
-# Positions from which a minimiser is chosen; with the key they cover the shortest passage.
+# Stretches of 20 words in a window.
 STRETCH = LEAST_WORDS - KEY_WORDS + 1
-CONTEXT = LEAST_WORDS - KEY_WORDS
-SUFFIXES = "key long, right binary, left binary, doc_id long, place int"
-MATCHES = "doc_id long, first_word int, end_word int, other_doc long"
-CHUNK = 200_000
+# Size of the sieve of shared minimisers, as a power of two. If it fills up, more windows are compared, with the same result.
+SIEVE_BITS = 27
+# Parts that the holders of one window are dealt to.
+PARTS = 64
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
-    """``pick`` over every stretch of ``size`` values, by doubling."""
+def _lowest(values: np.ndarray, size: int) -> np.ndarray:
+    """The smallest of every stretch of ``size`` values, by doubling."""
     have = 1
     while 2 * have <= size:
-        values = pick(values[:-have], values[have:])
+        values = np.minimum(values[:-have], values[have:])
         have *= 2
-    return pick(values[:len(values) - (size - have)], values[size - have:]) if size > have else values
+    return np.minimum(values[:len(values) - (size - have)], values[size - have:]) if size > have else values
 
 
-def suffixes(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Key, right and left context and word position of each kept suffix of a text.
-
-    Contexts hold a byte a word, outwards from the key; 0 stands beyond the text.
-    """
+def windows(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and minimiser of each window of a text, in order."""
     words = text.encode("utf-8", "replace").split()
     if len(words) < LEAST_WORDS:
-        return np.zeros(0, np.int64), *[np.zeros((0, CONTEXT), np.uint8)] * 2, np.zeros(0, np.int32)
-    hashes = np.array(list(map(xxhash.xxh3_64_intdigest, words)), np.uint64)
-    joined = {1: hashes}
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    joined = {1: np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))}
     for have in (1, 2, 4, 8):
         joined[2 * have] = joined[have][:-have] * FACTOR + (joined[have][have:] ^ joined[have][have:] >> np.uint64(31))
     keys = joined[16][:-4] * FACTOR + joined[4][16:]
     keys = (keys ^ keys >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
     keys ^= keys >> np.uint64(32)
-    lowest = _sliding(keys, STRETCH, np.minimum)
-    around = np.concatenate([np.zeros(STRETCH - 1, np.uint64), lowest, np.zeros(STRETCH - 1, np.uint64)])
-    at = np.flatnonzero(_sliding(around, STRETCH, np.maximum) == keys)
-    short = np.pad((hashes % np.uint64(255) + np.uint64(1)).astype(np.uint8), CONTEXT)
-    steps = np.arange(CONTEXT)
-    right = short[at[:, None] + CONTEXT + KEY_WORDS + steps]
-    return keys[at].view(np.int64), right, short[at[:, None] + CONTEXT - 1 - steps], at.astype(np.int32)
-
-
-def _agreeing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many leading words two contexts share."""
-    differ = (a != b) | (a == 0)
-    return np.where(differ.any(axis=1), differ.argmax(axis=1), a.shape[1])
-
-
-def _matches(keys: np.ndarray, right: np.ndarray, left: np.ndarray, docs: np.ndarray, places: np.ndarray) -> list[np.ndarray]:
-    """Long enough matches of each row with the nearest row of another document on either side."""
-    n = len(keys)
-    new = np.ones(n, bool)
-    new[1:] = (docs[1:] != docs[:-1]) | (keys[1:] != keys[:-1])
-    starts = np.flatnonzero(new)
-    run = np.cumsum(new) - 1
-    found = []
-    for other in (starts[run] - 1, np.append(starts[1:], n)[run]):
-        rows = np.flatnonzero((other >= 0) & (other < n))
-        rows = rows[keys[rows] == keys[other[rows]]]
-        mates = other[rows]
-        after, before = _agreeing(right[rows], right[mates]), _agreeing(left[rows], left[mates])
-        long = after + before + KEY_WORDS >= LEAST_WORDS
-        rows, mates = rows[long], mates[long]
-        found.append(np.stack([docs[rows], places[rows] - before[long], places[rows] + KEY_WORDS + after[long], docs[mates]]))
-    return found
-
-
-def matches(docs: DataFrame) -> DataFrame:
-    """Stretches of words (``first_word`` to ``end_word``, exclusive) that also stand in ``other_doc``."""
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    whole = (keys[:-30] * FACTOR + keys[20:-10]) * FACTOR + keys[30:]
+    whole ^= whole >> np.uint64(32)
+    return whole.view(np.int64), _lowest(keys, STRETCH).view(np.int64)
+
+
+def shared_minimisers(docs: DataFrame) -> np.ndarray:
+    """A sieve of the minimisers that several documents have: the bit at a minimiser's last ``SIEVE_BITS`` bits is set."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a in range(0, batch.num_rows, 500):
                 ids, texts = (c.to_pylist() for c in batch.slice(a, 500).columns)
-                parts = [suffixes(text) for text in texts]
-                keys, right, left, places = map(np.concatenate, zip(*parts))
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(keys), *[pa.array([row.tobytes() for row in side], pa.binary()) for side in (right, left)],
-                    pa.array(np.repeat(np.array(ids, np.int64), [len(p[0]) for p in parts])), pa.array(places)],
-                    ["key", "right", "left", "doc_id", "place"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def found(rows: list[np.ndarray]) -> pa.RecordBatch:
-            keys, right, left, ids, places = rows
-            by_left = np.lexsort((ids, *left.T[::-1], keys))
-            parts = _matches(*rows) + _matches(*(r[by_left] for r in rows))
-            columns = np.unique(np.concatenate(parts, axis=1), axis=1)
-            return pa.RecordBatch.from_arrays([pa.array(columns[0]), pa.array(columns[1].astype(np.int32)),
-                                               pa.array(columns[2].astype(np.int32)), pa.array(columns[3])],
-                                              ["doc_id", "first_word", "end_word", "other_doc"])
-
-        held: list[list[np.ndarray]] = []
-        for batch in batches:
-            sides = [np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, CONTEXT) for c in ("right", "left")]
-            held.append([batch["key"].to_numpy(), *sides, batch["doc_id"].to_numpy(), batch["place"].to_numpy()])
-            if sum(len(h[0]) for h in held) >= CHUNK:
-                rows = [np.concatenate(c) for c in zip(*held)]
-                yield found(rows)
-                # The next chunk begins with what may still have neighbours there.
-                last = max(int(np.searchsorted(rows[0], rows[0][-1])), len(rows[0]) - CHUNK // 10)
-                held = [[c[last:] for c in rows]]
-        if held:
-            yield found([np.concatenate(c) for c in zip(*held)])
+                own = [np.unique(windows(text)[1]) for text in texts]
+                yield pa.record_batch({"key": np.concatenate(own), "doc_id": np.repeat(np.array(ids, np.int64), list(map(len, own)))})
+
+    place = F.col("key").bitwiseAND((1 << SIEVE_BITS) - 1)
+    filled = (docs.mapInArrow(run, "key long, doc_id long").groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
+              .where("a < b").groupBy(F.shiftright(place, 6).cast("int").alias("at"))
+              .agg(F.bit_or(F.expr("shiftleft(1L, cast(key & 63 as int))")).alias("bits")).toArrow())
+    sieve = np.zeros(1 << SIEVE_BITS - 6, np.int64)
+    sieve[filled["at"].to_numpy()] = filled["bits"].to_numpy()
+    return sieve.view(np.uint8)
 
+
+def shared_windows(docs: DataFrame) -> DataFrame:
+    """``(doc_id, first_word, other_doc)`` of every window that other documents hold too; ``other_doc`` is the first of them."""
     kept = docs.where("text is not null and doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return (kept.mapInArrow(cut, SUFFIXES).repartition("key").sortWithinPartitions("key", "right", "doc_id")
-            .mapInArrow(compare, MATCHES))
+    sieve = shared_minimisers(kept)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a in range(0, batch.num_rows, 500):
+                ids, texts = (c.to_pylist() for c in batch.slice(a, 500).columns)
+                found = []
+                for text in texts:
+                    whole, keys = windows(text)
+                    place = keys & (1 << SIEVE_BITS) - 1
+                    at = np.flatnonzero(sieve[place >> 3] >> (place & 7).astype(np.uint8) & 1)
+                    found.append((whole[at], at.astype(np.int32)))
+                hashes, at = map(np.concatenate, zip(*found))
+                yield pa.record_batch({"hash": hashes, "doc_id": np.repeat(np.array(ids, np.int64), [len(f[1]) for f in found]),
+                                       "first_word": at})
+
+    # The holders of a window are dealt to parts by their ids, so that a frequent one is not left to a single task.
+    rows = (stored(kept.mapInArrow(run, "hash long, doc_id long, first_word int"), "shared-windows")
+            .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int")))
+    ranked = rows.withColumn("rank", F.dense_rank().over(Window.partitionBy("hash", "part").orderBy("doc_id"))).where("rank <= 2")
+    lowest = ranked.groupBy("hash", "part").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
+    holders = Window.partitionBy("hash")
+    # An id is in one part only, so the second holder is either the second of the first one's part or the first of another.
+    second = F.when(F.col("a") > F.col("one"), F.col("a")).when(F.col("b") > F.col("a"), F.col("b"))
+    lowest = (lowest.withColumn("one", F.min("a").over(holders)).withColumn("two", F.min(second).over(holders))
+              .where("two is not null").select("hash", "part", "one", "two"))
+    return rows.join(lowest, ["hash", "part"]).select(
+        "doc_id", "first_word", F.when(F.col("doc_id") == F.col("one"), F.col("two")).otherwise(F.col("one")).alias("other_doc"))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Each document's passages of at least 50 words that other documents hold too.
 
-    Overlapping matches are joined. ``other_doc`` is the smallest id among the
-    documents matched; ``first`` says that none of them comes before this one,
-    so that its copy is the one to keep. Words are parted by white space.
+    ``other_doc`` is the smallest id among the other holders; ``first`` says
+    that none of them comes before this document, so that its copy is the one
+    to keep. Overlapping matches are joined. Words are parted by white space.
     Null, empty and short texts have no passages, nor have rows without an id;
     rows with equal ids count as one document.
     """
-    by_doc = Window.partitionBy("doc_id").orderBy("first_word", "end_word")
-    reach = F.max("end_word").over(by_doc.rowsBetween(Window.unboundedPreceding, -1))
-    joined = (matches(docs).groupBy("doc_id", "first_word", "end_word").agg(F.min("other_doc").alias("other_doc"))
-              .withColumn("begins", F.coalesce(F.col("first_word") > reach, F.lit(True)).cast("int"))
+    by_doc = Window.partitionBy("doc_id").orderBy("first_word")
+    begins = F.coalesce(F.col("first_word") - F.lag("first_word").over(by_doc) > LEAST_WORDS, F.lit(True))
+    joined = (shared_windows(docs).withColumn("begins", begins.cast("int"))
               .withColumn("passage", F.sum("begins").over(by_doc)))
-    return (joined.groupBy("doc_id", "passage").agg(F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word"),
-                                                    F.min("other_doc").alias("other_doc"))
-            .withColumn("n_words", F.col("end_word") - F.col("first_word")).withColumn("first", F.col("doc_id") < F.col("other_doc"))
-            .drop("passage"))
+    return (joined.groupBy("doc_id", "passage")
+            .agg(F.min("first_word").alias("first_word"), (F.max("first_word") + LEAST_WORDS).alias("end_word"),
+                 F.min("other_doc").alias("other_doc"))
+            .select("doc_id", "first_word", "end_word", "other_doc", (F.col("end_word") - F.col("first_word")).alias("n_words"),
+                    (F.col("doc_id") < F.col("other_doc")).alias("first")))
 
 
 def document_passages(spark: SparkSession, base: str) -> DataFrame:
