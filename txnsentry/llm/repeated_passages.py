@@ -25,8 +25,6 @@ KEY_WORDS, LEAST_WORDS = 20, 50
 STRETCH = LEAST_WORDS - KEY_WORDS + 1
 # Size of the sieve of shared minimisers, as a power of two. If it fills up, more windows are compared, with the same result.
 SIEVE_BITS = 27
-# Parts that the holders of one window are dealt to.
-PARTS = 64
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -92,17 +90,12 @@ def shared_windows(docs: DataFrame) -> DataFrame:
                 yield pa.record_batch({"hash": hashes, "doc_id": np.repeat(np.array(ids, np.int64), [len(f[1]) for f in found]),
                                        "first_word": at})
 
-    # The holders of a window are dealt to parts by their ids, so that a frequent one is not left to a single task.
-    rows = (stored(kept.mapInArrow(run, "hash long, doc_id long, first_word int"), "shared-windows")
-            .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int")))
-    ranked = rows.withColumn("rank", F.dense_rank().over(Window.partitionBy("hash", "part").orderBy("doc_id"))).where("rank <= 2")
-    lowest = ranked.groupBy("hash", "part").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-    holders = Window.partitionBy("hash")
-    # An id is in one part only, so the second holder is either the second of the first one's part or the first of another.
-    second = F.when(F.col("a") > F.col("one"), F.col("a")).when(F.col("b") > F.col("a"), F.col("b"))
-    lowest = (lowest.withColumn("one", F.min("a").over(holders)).withColumn("two", F.min(second).over(holders))
-              .where("two is not null").select("hash", "part", "one", "two"))
-    return rows.join(lowest, ["hash", "part"]).select(
+    rows = stored(kept.mapInArrow(run, "hash long, doc_id long, first_word int"), "compared-windows")
+    # Each task passes on two holders of a window at most, and the join splits frequent windows over tasks.
+    rank = F.dense_rank().over(Window.partitionBy("hash").orderBy("doc_id"))
+    lowest = (rows.select("hash", "doc_id", rank.alias("rank")).where("rank <= 2")
+              .groupBy("hash").agg(F.min("doc_id").alias("one"), F.max("doc_id").alias("two")).where("one < two"))
+    return rows.join(stored(lowest, "window-holders"), "hash").select(
         "doc_id", "first_word", F.when(F.col("doc_id") == F.col("one"), F.col("two")).otherwise(F.col("one")).alias("other_doc"))
 
 
@@ -111,19 +104,20 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     ``other_doc`` is the smallest id among the other holders; ``first`` says
     that none of them comes before this document, so that its copy is the one
-    to keep. Overlapping matches are joined. Words are parted by white space.
-    Null, empty and short texts have no passages, nor have rows without an id;
-    rows with equal ids count as one document.
+    to keep. Overlapping matches are joined if they agree in that: what is not
+    first can go, and each of its words still stands in an earlier document.
+    Words are parted by white space. Null, empty and short texts have no
+    passages, nor have rows without an id; rows with equal ids count as one
+    document.
     """
-    by_doc = Window.partitionBy("doc_id").orderBy("first_word")
+    by_doc = Window.partitionBy("doc_id", "first").orderBy("first_word")
     begins = F.coalesce(F.col("first_word") - F.lag("first_word").over(by_doc) > LEAST_WORDS, F.lit(True))
-    joined = (shared_windows(docs).withColumn("begins", begins.cast("int"))
-              .withColumn("passage", F.sum("begins").over(by_doc)))
-    return (joined.groupBy("doc_id", "passage")
+    joined = (shared_windows(docs).withColumn("first", F.col("doc_id") < F.col("other_doc"))
+              .withColumn("begins", begins.cast("int")).withColumn("passage", F.sum("begins").over(by_doc)))
+    return (joined.groupBy("doc_id", "first", "passage")
             .agg(F.min("first_word").alias("first_word"), (F.max("first_word") + LEAST_WORDS).alias("end_word"),
                  F.min("other_doc").alias("other_doc"))
-            .select("doc_id", "first_word", "end_word", "other_doc", (F.col("end_word") - F.col("first_word")).alias("n_words"),
-                    (F.col("doc_id") < F.col("other_doc")).alias("first")))
+            .select("doc_id", "first_word", "end_word", "other_doc", (F.col("end_word") - F.col("first_word")).alias("n_words"), "first"))
 
 
 def document_passages(spark: SparkSession, base: str) -> DataFrame:
