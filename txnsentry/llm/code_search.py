@@ -18,11 +18,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-BITS, SUBSTRING = 128, 8
+BITS, SUBSTRING = 256, 8
 TRAINING_VECTORS = 10_000
 BLOCK_ROWS, QUERY_ROWS = 16_384, 4096
-# Share of a block's codes that are ranked by their floats for each query.
-RANKED_SHARE = 0.12
+# Rows ranked by their floats for each query: this many times the square root of all rows.
+RANKED = 8
 FOUND = "query_id long, vec_id long, score double"
 NEAR = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8)[None, :])
 
@@ -58,28 +58,39 @@ class SubstringIndexes:
     """For each substring of the codes, the rows that hold each of its values."""
 
     def __init__(self, codes: np.ndarray):
-        self.codes = codes
+        self.words = [column.copy() for column in codes.view(np.uint64).T]
         self.rows = np.argsort(codes, axis=0, kind="stable").T.copy()
         counts = np.stack([np.bincount(column, minlength=256) for column in codes.T])
         self.ends = np.cumsum(counts, axis=1)
         self.starts = self.ends - counts
 
+    def _distances(self, code: np.ndarray, rows: np.ndarray | slice) -> np.ndarray:
+        return sum(np.bitwise_count(column[rows] ^ word).astype(np.uint16)
+                   for column, word in zip(self.words, code.view(np.uint64)))
+
     def within(self, code: np.ndarray, enough: int) -> np.ndarray:
-        """All rows within the smallest probed radius that holds ``enough`` of them."""
-        found = np.zeros(len(self.codes), bool)
+        """All rows within a radius that holds ``enough`` of them.
+
+        Buckets ever farther from the query's own are probed. Once they list
+        more rows than there are, comparing every code costs less and finds the same.
+        """
+        n, listed = self.rows.shape[1], 0
+        found = np.zeros(n, bool)
         for r in range(SUBSTRING + 1):
             table, value = np.nonzero(NEAR[code] == r)
             starts, sizes = self.starts[table, value], self.ends[table, value] - self.starts[table, value]
             ends = np.cumsum(sizes)
+            listed += ends[-1]
+            if listed > n:
+                break
             found[self.rows[np.repeat(table, sizes), np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1])]] = True
             rows = np.flatnonzero(found)
-            if len(rows) < enough:
-                continue
-            distance = np.bitwise_count(self.codes[rows] ^ code).sum(axis=1, dtype=np.int64)
-            inside = rows[distance <= len(code) * (r + 1) - 1]
+            inside = rows[self._distances(code, rows) <= len(code) * (r + 1) - 1]
             if len(inside) >= enough:
                 return inside
-        return np.arange(len(self.codes))
+        distances = self._distances(code, slice(None))
+        radius = np.searchsorted(np.cumsum(np.bincount(distances)), min(enough, n))
+        return np.flatnonzero(distances <= radius)
 
 
 def usable(vectors: DataFrame, id_col: str = "vec_id", vec_col: str = "embedding") -> DataFrame:
@@ -91,7 +102,7 @@ def usable(vectors: DataFrame, id_col: str = "vec_id", vec_col: str = "embedding
     return good.where(F.size("v") == (length.n if length else 0))
 
 
-def search(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float = RANKED_SHARE) -> DataFrame:
+def search(vectors: DataFrame, queries: DataFrame, k: int = 20, ranked: float = RANKED) -> DataFrame:
     """The ``k`` largest inner products of every query with other rows, as ``(query_id, rank, vec_id, score)``.
 
     Both tables are ``(id, v)`` as from ``usable``. The rotation is learned
@@ -106,6 +117,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float = R
     if not len(sample):
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rotation = learn_rotation(padded(np.stack(sample["v"]), longest))
+    ranked_share = ranked / math.sqrt(n)
     row_blocks, query_blocks = math.ceil(n / BLOCK_ROWS), max(1, math.ceil(queries.count() / QUERY_ROWS))
 
     def run(asked: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
@@ -118,13 +130,13 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float = R
         # A query's direction alone matters, so it needs no padding.
         codes = codes_of(np.column_stack([wanted, np.zeros(len(wanted))]), rotation)
         parts = []
-        for query, vector, code in zip(asked["id"], wanted, codes):
-            near = index.within(code, max(4 * k, int(share * len(ids))))
+        for query, vector, code in zip(asked["id"].to_numpy(), wanted, codes):
+            near = index.within(code, max(4 * k, math.ceil(ranked_share * len(ids))))
             near = near[ids[near] != query]
             scores = (floats[near] * vector).sum(axis=1)
             best = np.lexsort((ids[near], -scores))[:k]
-            parts.append(pd.DataFrame({"query_id": query, "vec_id": ids[near][best], "score": scores[best]}))
-        return pd.concat(parts)
+            parts.append((np.full(len(best), query), ids[near][best], scores[best]))
+        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*parts)))))
 
     def blocks(side: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
         return (side.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n_own)))
