@@ -144,31 +144,32 @@ def links(codes: DataFrame, max_bits: int = MAX_BITS, n_pivots: int = PIVOTS) ->
 
 
 def near_duplicate_groups(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """``(code, component_id)``: the smallest ``doc_id`` that each distinct fingerprint reaches over links.
+    """``(code, label, component_id)``: each distinct fingerprint's group and the smallest ``doc_id`` in it.
 
     Takes ``(doc_id, code)``. Null ids count only where a group has no other.
+    ``label`` is a fingerprint of the group; groups may share a ``component_id`` where ids are used again.
     """
     codes = stored(fingerprints.groupBy("code").agg(F.min("doc_id").alias("doc_id")), "distinct-fingerprints")
     components = connected_components(links(codes, max_bits))
     labelled = (codes.join(components, F.col("code") == F.col("node"), "left")
                 .select("code", "doc_id", F.coalesce("label", "code").alias("label")))
     smallest = labelled.groupBy("label").agg(F.min("doc_id").alias("component_id"))
-    return labelled.join(smallest, "label").select("code", "component_id")
+    return labelled.join(smallest, "label").select("code", "label", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest id, with the columns of ``docs``.
 
     Texts without words are copies of each other. A repeated row stays once.
-    Where a whole group lacks ids, one of its rows stays.
+    Where a whole group lacks ids, one of its rows stays. An id that stands on
+    texts of several groups stays once in each.
     """
     tagged = stored(docs.select(F.struct("*").alias("doc"), fingerprint(docs["text"], words).alias("code")), "fingerprints")
     groups = near_duplicate_groups(tagged.select(F.col("doc.doc_id").alias("doc_id"), "code"), max_bits)
-    best = (tagged.select(F.col("doc.doc_id").alias("doc_id"), "code").distinct().join(groups, "code")
-            .where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("code")).alias("lone"))
-            .agg(F.min("code").alias("keep")).select("component_id", "keep"))
-    kept = tagged.join(best, (F.col("code") == F.col("keep")) & F.col("doc.doc_id").eqNullSafe(F.col("component_id")),
+    member = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "code")
+    best = (tagged.select(F.col("doc.doc_id").alias("doc_id"), "code").join(groups, "code")
+            .groupBy("label").agg(F.min(member).alias("keep")).select("keep.*"))
+    kept = tagged.join(best, (tagged["code"] == best["code"]) & F.col("doc.doc_id").eqNullSafe(best["doc_id"]),
                        "left_semi")
     return (kept.withColumn("doc_id", F.col("doc.doc_id")).dropDuplicates(["doc_id", "code"])
             .select("doc.*"))

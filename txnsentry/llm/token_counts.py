@@ -22,7 +22,8 @@ from txnsentry.llm.tokenizing import OTHER_SPACE, PieceEncoder, shared_encoder
 
 SPACE = f" \n{OTHER_SPACE}"
 LEAF = re.compile(f"(?:[{SPACE}]*[^{SPACE}]+){{1,48}}(?:[{SPACE}]+\\Z)?|[{SPACE}]+")
-CONTACT = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9.-]+|\+?[0-9][0-9 ()-]{7,}[0-9]"
+# An address begins where nothing before it could belong to it, so long runs of letters are read once.
+CONTACT = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9.-]+|\+?[0-9][0-9 ()-]{7,}[0-9]"
 COUNTS = "doc_id long, n_tokens long, edited_tokens long, n_edits long, n_chars long, encoded_chars long"
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import functools
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 
 # Unicode white space without the plain space and the line feed.
 OTHER_SPACE = "\t\x0b\x0c\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 3_000_000
 CACHED_PIECES = 700_000
 
 
@@ -65,8 +65,22 @@ class PieceEncoder:
         self.starts = np.zeros(1024, np.int64)
         self.lengths = np.zeros(1024, np.int64)
         self.ids = np.zeros(4096, np.uint32)
+        self.met_again = np.zeros(1024, bool)
         self.used = 0
 
+    def _forget_rare(self) -> None:
+        """Keep the pieces that came up again since the last time, unless they are most of the table."""
+        kept = np.flatnonzero(self.met_again[:len(self.slots)])
+        if 2 * len(kept) > self.cached_pieces:
+            return self._forget()
+        sizes = self.lengths[kept]
+        ends = np.cumsum(sizes)
+        self.ids = self.ids[np.repeat(self.starts[kept] - ends + sizes, sizes) + np.arange(sizes.sum())]
+        self.starts, self.lengths, self.used = ends - sizes, sizes, len(self.ids)
+        # Slots follow the order in which the pieces were added.
+        self.slots = dict(zip(compress(self.slots, self.met_again.tolist()), range(len(kept))))
+        self.met_again = np.zeros(len(kept), bool)
+
     def _encode_raw(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
@@ -94,8 +108,9 @@ class PieceEncoder:
     def _slots_of(self, pieces: list[str]) -> np.ndarray:
         """Places of the pieces in the tables of starts and lengths; unseen ones are encoded first."""
         if len(self.slots) > self.cached_pieces:
-            self._forget()
+            self._forget_rare()
         found = list(map(self.slots.get, pieces))
+        self.met_again[[s for s in found if s is not None]] = True
         new = list(dict.fromkeys(p for p, s in zip(pieces, found) if s is None))
         if new:
             encoded = self._encode_pieces(new)
@@ -105,6 +120,7 @@ class PieceEncoder:
             self.ids = _room(self.ids, end)
             self.starts = _room(self.starts, first + len(new))
             self.lengths = _room(self.lengths, first + len(new))
+            self.met_again = _room(self.met_again, first + len(new))
             self.ids[self.used:end] = flat
             self.starts[first:first + len(new)] = self.used + np.cumsum(sizes) - sizes
             self.lengths[first:first + len(new)] = sizes
