@@ -17,7 +17,7 @@ def test_blocked_join_equals_broadcast_join(spark, sf001):
     from txnsentry.operators.scoring import l2_vectors
     vecs = l2_vectors(vecs)
     a = knn.knn_join(vecs, vecs, k=10, metric="l2")
-    b = knn.knn_join(vecs, vecs, k=10, metric="l2", broadcast_limit_bytes=0, block_rows=100)
+    b = knn.knn_join(vecs, vecs, k=10, metric="l2", broadcast_limit_bytes=0, cell_rows=50)
     key = ["query_id", "rank"]
     ra = {(r["query_id"], r["rank"]): round(r["distance"], 9) for r in a.collect()}
     rb = {(r["query_id"], r["rank"]): round(r["distance"], 9) for r in b.collect()}

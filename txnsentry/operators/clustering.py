@@ -1,12 +1,14 @@
 """Density clustering (DBSCAN by cosine distance) and cluster-based scores.
 
-The ε-neighbourhood is never materialised as a pair table. Vectors are cut
-into hashed blocks and each (block, block) pair is one task:
+The ε-neighbourhood is never materialised as a pair table. Vectors are grouped
+into cells of nearby ones; a vector visits only the cells that may hold another
+within ε, so a vector near the border of a cell is copied to the cells around.
+Visitors and members meet in bounded blocks, three times:
 
 1. degree pass: per query, the number of candidates within ε (self
    included) is counted in NumPy and summed over blocks; a core vector has
    at least ``min_samples``;
-2. forest pass: inside each block pair the core-core adjacency is reduced to
+2. forest pass: where blocks meet, the core-core adjacency is reduced to
    a spanning forest (stars around each local minimum id), so a dense clump
    of copies costs a handful of edges instead of all its pairs;
 3. the forests are joined into components with large-star / small-star
@@ -27,22 +29,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnsentry.functions.vectors import cosine_distance
+from txnsentry.operators.cells import BLOCK_ROWS, CELL_ROWS, into_cells, meet_in_cells
 from txnsentry.operators.knn import stack_vectors, unit_rows
 from txnsentry.session import checkpoint_root
 
-DEFAULT_BLOCK_ROWS = 4096
 MAX_ROUNDS = 64
 
 
-def _blocks(df: DataFrame, n: int, block_rows: int, extra=()):
-    b = max(1, math.ceil(n / block_rows))
-    q = (df.select(F.col("id").alias("qid"), F.col("v").alias("qv"), *[F.col(c).alias("q_" + c) for c in extra])
-         .withColumn("qb", F.pmod(F.xxhash64("qid"), F.lit(b)).cast("int"))
-         .withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(b - 1)))))
-    c = (df.select(F.col("id").alias("cid"), F.col("v").alias("cv"), *[F.col(c).alias("c_" + c) for c in extra])
-         .withColumn("cb", F.pmod(F.xxhash64("cid"), F.lit(b)).cast("int"))
-         .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(b - 1)))))
-    return q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb"))
+def _meetings(visits: DataFrame, members: DataFrame, block_rows: int, extra=()):
+    """Blocks of visitors and of the members of the cells that they visit; ``extra`` columns come from ``members``."""
+    own = members.select("id", *extra)
+    visitors = visits.join(own, "id").select(F.col("id").alias("qid"), F.col("v").alias("qv"), "cell",
+                                             *[F.col(c).alias("q_" + c) for c in extra])
+    hosts = members.select(F.col("id").alias("cid"), F.col("v").alias("cv"), "cell",
+                           *[F.col(c).alias("c_" + c) for c in extra])
+    return meet_in_cells(visitors, hosts, "qid", "cid", block_rows)
 
 
 def _adjacent(qpdf, cpdf, eps):
@@ -56,7 +57,7 @@ def _degree_kernel(eps):
         if len(qpdf) == 0 or len(cpdf) == 0:
             return pd.DataFrame({"id": pd.Series([], dtype="int64"), "degree": pd.Series([], dtype="int64")})
         adj = _adjacent(qpdf, cpdf, eps)
-        return pd.DataFrame({"id": qpdf["qid"].to_numpy(np.int64), "degree": adj.sum(axis=1).astype(np.int64)})
+        return pd.DataFrame({"id": qpdf["qid"].to_numpy(np.int64), "degree": adj @ cpdf["c_copies"].to_numpy(np.int64)})
     return run
 
 
@@ -164,34 +165,40 @@ def ordered_index(values: DataFrame, col: str, n_buckets: int = 64) -> DataFrame
 
 
 def dbscan(vectors: DataFrame, eps: float = 0.3, min_samples: int = 5, id_col: str = "vec_id",
-           vec_col: str = "embedding", block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """``(vec_id, cluster)`` for every vector; noise is -1."""
+           vec_col: str = "embedding", cell_rows: int = CELL_ROWS, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``(vec_id, cluster)`` for every vector; noise is -1. Ids are unique.
+
+    Equal vectors take part once, counted as often as they occur.
+    """
     spark = vectors.sparkSession
     checkpoint_root(spark)
     v = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vec_col).alias("v"))
-    n = v.count()
-    if n == 0:
+    distinct = v.groupBy("v").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
+    cells, points = into_cells(distinct, "cosine", cell_rows)
+    if not cells.counts.any():
         return spark.createDataFrame([], f"{id_col} long, cluster int")
-    degree = (_blocks(v, n, block_rows).applyInPandas(_degree_kernel(eps), "id long, degree long")
+    reach = F.lit(math.sqrt(2 * eps))
+    visits = points.select("id", "v", F.explode(cells.within_reach(F.col("v"), reach)).alias("cell")).checkpoint()
+    degree = (_meetings(visits, points, block_rows, extra=("copies",)).applyInPandas(_degree_kernel(eps), "id long, degree long")
               .groupBy("id").agg(F.sum("degree").alias("degree")))
-    flagged = v.join(degree, "id", "left").withColumn(
+    flagged = points.join(degree, "id", "left").withColumn(
         "core", F.coalesce(F.col("degree"), F.lit(0)) >= F.lit(min_samples)).drop("degree").checkpoint()
-    edges = _blocks(flagged, n, block_rows, extra=("core",)).applyInPandas(
+    edges = _meetings(visits, flagged, block_rows, extra=("core",)).applyInPandas(
         _forest_kernel(eps), "src long, dst long")
     comp = connected_components(edges)
     cores = flagged.where("core").select("id")
     core_labels = cores.join(comp.withColumnRenamed("node", "id"), "id", "left") \
         .select("id", F.coalesce("label", "id").alias("label"))
     labelled = (flagged.join(core_labels, "id", "left")
-                .select("id", "v", "core", F.coalesce("label", F.lit(-1)).alias("label")).checkpoint())
-    border = (_blocks(labelled, n, block_rows, extra=("core", "label"))
+                .select("id", "v", "cell", "core", F.coalesce("label", F.lit(-1)).alias("label")).checkpoint())
+    border = (_meetings(visits, labelled, block_rows, extra=("core", "label"))
               .applyInPandas(_border_kernel(eps), "id long, label long")
               .groupBy("id").agg(F.min("label").alias("blabel")))
     final = labelled.join(border, "id", "left").select(
-        "id", F.when(F.col("core"), F.col("label")).otherwise(F.col("blabel")).alias("label"))
+        "v", F.when(F.col("core"), F.col("label")).otherwise(F.col("blabel")).alias("label"))
     index = ordered_index(final.where(F.col("label").isNotNull()), "label")
-    return (final.join(index, "label", "left")
-            .select(F.col("id").alias(id_col), F.coalesce("index", F.lit(-1)).cast("int").alias("cluster")))
+    clusters = final.join(index, "label", "left").select("v", F.coalesce("index", F.lit(-1)).cast("int").alias("cluster"))
+    return v.join(clusters, "v").select(F.col("id").alias(id_col), "cluster")
 
 
 def cluster_scores(vectors: DataFrame, clusters: DataFrame, threshold: float = 0.35, id_col: str = "vec_id",

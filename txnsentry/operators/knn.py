@@ -7,11 +7,14 @@ Two physical strategies, chosen from measured sizes:
   they are, every candidate partition keeps a running top-k per query in
   NumPy, and only ``k`` rows per query per partition are shuffled for the
   final merge.
-* **blocked pairs** otherwise: both sides are hashed into blocks of at most
-  ``block_rows`` rows, each (query block, candidate block) pair is cogrouped
-  into one task that multiplies the two blocks and keeps ``k`` rows per
-  query; a windowed top-k merges the blocks. No pair table is ever
-  materialised, and every task holds at most two bounded blocks.
+* **pruned cells** otherwise: candidates are grouped into cells of nearby
+  vectors. Each query first meets its own cell; the distance of its ``k``-th
+  neighbour there is its reach, and only cells that may hold something within
+  reach are searched besides. Equal query vectors are searched once. No pair
+  table is ever materialised, and every task holds at most two bounded blocks.
+
+Of equal candidate vectors only the ``k`` smallest ids can ever be neighbours,
+so the rest are left out before any distance is computed.
 
 Distances are computed in double. Cosine distance is ``1 - cos``; L2 is
 the squared Euclidean distance on raw values, recomputed exactly from
@@ -22,18 +25,18 @@ Ranking is by distance, then neighbour id; cosine distances are rounded to
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from txnsentry.operators.cells import CELL_ROWS, into_cells, meet_in_cells
+from txnsentry.session import checkpoint_root
+
 PARTIAL_SCHEMA = "query_id long, neighbor_id long, distance double, rank_key double"
 NEIGHBOR_COLUMNS = ["query_id", "neighbor_id", "rank", "distance"]
 
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-DEFAULT_BLOCK_ROWS = 4096
+DEFAULT_BROADCAST_LIMIT = 4 * 1024 * 1024
 QUERY_CHUNK = 1024
 
 
@@ -149,12 +152,13 @@ def _cogroup_kernel(k, metric, exclude_self):
     return run
 
 
-def merge_partial_topk(partial: DataFrame, k: int) -> DataFrame:
+def merge_partial_topk(partial: DataFrame, k: int, keep_key: bool = False) -> DataFrame:
     """Global top-k per query from per-block top-k rows (a windowed limit)."""
     w = Window.partitionBy("query_id").orderBy("rank_key", "neighbor_id")
     return (partial.withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= k)
-            .select("query_id", "neighbor_id", F.col("rank").cast("int").alias("rank"), "distance"))
+            .select("query_id", "neighbor_id", F.col("rank").cast("int").alias("rank"), "distance",
+                    *["rank_key"] * keep_key))
 
 
 def _measure(df: DataFrame, vec: str):
@@ -166,7 +170,7 @@ def knn_join(queries: DataFrame, candidates: DataFrame, k: int = 10, metric: str
              exclude_self: bool = False, query_id: str = "vec_id", query_vec: str = "embedding",
              cand_id: str = "vec_id", cand_vec: str = "embedding",
              broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT,
-             block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+             cell_rows: int = CELL_ROWS) -> DataFrame:
     """Exact top-``k`` neighbours of every query among the candidates.
 
     Returns ``(query_id, neighbor_id, rank, distance)``; a query gets
@@ -176,14 +180,15 @@ def knn_join(queries: DataFrame, candidates: DataFrame, k: int = 10, metric: str
     spark = queries.sparkSession
     q = queries.select(F.col(query_id).cast("long").alias("qid"), F.col(query_vec).alias("v"))
     c = candidates.select(F.col(cand_id).cast("long").alias("cid"), F.col(cand_vec).alias("v"))
+    copies = Window.partitionBy("v").orderBy("cid")
+    c = c.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") <= k + exclude_self).drop("_copy")
     nq, dim = _measure(q, "v")
     if nq == 0:
         return spark.createDataFrame([], "query_id long, neighbor_id long, rank int, distance double")
     if nq * max(dim, 1) * 8 <= broadcast_limit_bytes:
         partial = _broadcast_partial(spark, q, c, k, metric, exclude_self)
     else:
-        nc, _ = _measure(c, "v")
-        partial = _blocked_partial(q, c, nq, nc, k, metric, exclude_self, block_rows)
+        partial = _pruned_partial(q, c, k, metric, exclude_self, cell_rows)
     return merge_partial_topk(partial, k)
 
 
@@ -198,16 +203,33 @@ def _broadcast_partial(spark: SparkSession, q: DataFrame, c: DataFrame, k, metri
     return c.mapInPandas(_broadcast_kernel(bq, k, metric, exclude_self, "cid", "v"), PARTIAL_SCHEMA)
 
 
-def _blocked_partial(q: DataFrame, c: DataFrame, nq: int, nc: int, k, metric, exclude_self,
-                     block_rows: int):
-    bq = max(1, math.ceil(nq / block_rows))
-    bc = max(1, math.ceil(nc / block_rows))
-    qb = q.withColumn("qb", F.pmod(F.xxhash64("qid"), F.lit(bq)).cast("int")) \
-          .withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(bc - 1))))
-    cb = c.withColumn("cb", F.pmod(F.xxhash64("cid"), F.lit(bc)).cast("int")) \
-          .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1))))
-    return (qb.groupBy("qb", "cb").cogroup(cb.groupBy("qb", "cb"))
-            .applyInPandas(_cogroup_kernel(k, metric, exclude_self), PARTIAL_SCHEMA))
+def _pruned_partial(q: DataFrame, c: DataFrame, k: int, metric: str, exclude_self: bool, cell_rows: int) -> DataFrame:
+    """Neighbours of every query from its own cell and from those within the reach that this leaves."""
+    checkpoint_root(q.sparkSession)
+    cells, members = into_cells(c, metric, cell_rows)
+    if not cells.counts.any():
+        return q.sparkSession.createDataFrame([], PARTIAL_SCHEMA)
+    kernel = _cogroup_kernel(k + exclude_self, metric, False)
+    asked = (q.select("v").distinct().withColumn("home", cells.nearest(F.col("v"))["cell"])
+             .withColumn("asked", F.monotonically_increasing_id()).checkpoint())
+
+    def search(visitors: DataFrame) -> DataFrame:
+        return meet_in_cells(visitors.select(F.col("asked").alias("qid"), "v", "cell"), members, "qid", "cid") \
+            .applyInPandas(kernel, PARTIAL_SCHEMA)
+
+    first = search(asked.withColumn("cell", F.col("home"))).checkpoint()
+    farthest = F.max("distance") if metric == "l2" else F.greatest(F.max("distance"), F.lit(0.0)) * 2
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy("rank_key", "neighbor_id"))
+    reach = (first.withColumn("place", place).where(F.col("place") <= k + exclude_self).groupBy("query_id")
+             .agg(F.when(F.count(F.lit(1)) == k + exclude_self, F.sqrt(farthest)).alias("reach")))
+    others = (asked.join(reach, F.col("asked") == F.col("query_id"), "left")
+              .withColumn("cell", F.explode(cells.within_reach(F.col("v"), F.col("reach"))))
+              .where(F.col("cell") != F.col("home")).checkpoint())
+    found = merge_partial_topk(first.unionByName(search(others)), k + exclude_self, keep_key=True)
+    # Every query takes the neighbours found for its vector.
+    shared = asked.select("v", "asked").join(found, F.col("asked") == F.col("query_id")).drop("asked", "query_id", "rank")
+    partial = q.join(shared, "v").select(F.col("qid").alias("query_id"), "neighbor_id", "distance", "rank_key")
+    return partial.where(F.col("query_id") != F.col("neighbor_id")) if exclude_self else partial
 
 
 def knn_search(spark: SparkSession, candidates: DataFrame, query: list[float], k: int = 10,
