@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field as dc_field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +23,7 @@ from txnsentry.functions.vectors import INF
 RULE_TYPES = ("not_null", "unique", "range", "string_length", "datetime")
 DEFAULT_DATETIME_FORMAT = "%Y-%m-%d %H:%M:%S"
 
+RULE_SCHEMA = "field string, rule_type string, parameters map<string,string>, description string"
 VIOLATION_SCHEMA = ("field string, rule_type string, params string, "
                     "transaction_id string, received_at timestamp_ntz")
 
@@ -66,13 +67,35 @@ def rules_from_table(rules_df: DataFrame) -> list[Rule]:
     return out
 
 
+def save_rules(spark: SparkSession, rules, path: str) -> None:
+    """Write a rule set as JSON, one rule a line, to a new folder."""
+    rows = [(r.field, r.rule_type, r.parameters, r.description) for r in rules]
+    spark.createDataFrame(rows, RULE_SCHEMA).coalesce(1).write.json(path)
+
+
+def load_rules(spark: SparkSession, path: str) -> list[Rule]:
+    """The rule set that :func:`save_rules` wrote; lines that are no rules are refused."""
+    return rules_from_table(spark.read.schema(RULE_SCHEMA).option("mode", "FAILFAST").json(path))
+
+
+def rule_outcomes(viol: DataFrame, rules) -> DataFrame:
+    """``(field, rule_type, failures, is_valid)`` for every rule."""
+    checked = viol.sparkSession.createDataFrame([(r.field, r.rule_type, r.params) for r in rules],
+                                                "field string, rule_type string, params string")
+    counts = viol.groupBy("field", "rule_type", "params").agg(F.count(F.lit(1)).alias("n"))
+    failures = F.coalesce("n", F.lit(0))
+    return (checked.join(counts, ["field", "rule_type", "params"], "left")
+            .select("field", "rule_type", failures.alias("failures"), (failures == 0).alias("is_valid")))
+
+
 def _numeric_value(df: DataFrame, name: str):
     dtype = df.schema[name].dataType
     col = F.col(name)
     if isinstance(dtype, T.StringType):
         return plain_decimal_value(col), col.isNotNull()
-    value = col.cast("double")
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(INF)), value), col.isNotNull()
+    # NaN counts as missing.
+    value = F.nanvl(col.cast("double"), F.lit(None))
+    return value, value.isNotNull()
 
 
 def failure_expr(df: DataFrame, rule: Rule):

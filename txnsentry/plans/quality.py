@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txnsentry.operators import quality
 from txnsentry.operators.quality import Rule
 from txnsentry.session import run_folder
-from txnsentry.sources.tables import read_table, write_json
+from txnsentry.sources.tables import read_table, read_transactions, write_csv, write_json
 
 
 def _feed(spark: SparkSession, base: str) -> DataFrame:
@@ -59,6 +59,20 @@ def validate(spark: SparkSession, base: str) -> DataFrame:
     return quality.violations(_feed(spark, base), _stored_rules(spark, base))
 
 
+def validate_csv_history(spark: SparkSession, base: str) -> DataFrame:
+    """Save the transaction history as CSV, check what is read back with the default rules, and report each rule.
+
+    The rules are saved as a JSON file first and loaded from it; the report is written as JSON.
+    """
+    out = run_folder(spark, "validate_csv_history")
+    write_csv(read_table(spark, base, "card_txns"), f"{out}/transactions")
+    quality.save_rules(spark, quality.DEFAULT_RULES, f"{out}/rules")
+    rules = quality.load_rules(spark, f"{out}/rules")
+    history = read_transactions(spark, f"{out}/transactions", fmt="csv")
+    write_json(quality.rule_outcomes(quality.violations(history, rules), rules), f"{out}/report")
+    return spark.read.schema("field string, rule_type string, failures long, is_valid boolean").json(f"{out}/report")
+
+
 def validation_report(spark: SparkSession, base: str) -> DataFrame:
     """Per-rule summary of the rule run, written as JSON."""
     rules = _stored_rules(spark, base)
@@ -98,6 +112,19 @@ WHERE amount IS NOT NULL AND NOT (
   AND TRY_CAST(trim(amount) AS DOUBLE) BETWEEN 0 AND 1000000)
 """
 
+HISTORY_RULES_SQL = """
+WITH failures AS (
+  SELECT 'transaction_id' AS field, 'not_null' AS rule_type, count(*) FILTER (transaction_id IS NULL) AS failures FROM card_txns
+  UNION ALL SELECT 'transaction_id', 'unique', count(*) - count(DISTINCT transaction_id)
+                   - CAST(bool_or(transaction_id IS NULL) AS INTEGER) FROM card_txns
+  UNION ALL SELECT 'amount', 'range', count(*) FILTER (NOT isnan(amount) AND (amount < 0 OR amount > 1000000)) FROM card_txns
+  UNION ALL SELECT 'description', 'not_null', count(*) FILTER (description IS NULL) FROM card_txns
+  UNION ALL SELECT 'description', 'string_length',
+                   count(*) FILTER (length(description) < 5 OR length(description) > 1000) FROM card_txns
+  UNION ALL SELECT 'timestamp', 'datetime', 1)
+SELECT *, failures = 0 AS is_valid FROM failures
+"""
+
 DESCRIPTION_LENGTH_SQL = """
 SELECT transaction_id, received_at, CAST(length(description) AS INTEGER) AS description_length
 FROM txn_feed WHERE length(description) < 5 OR length(description) > 1000

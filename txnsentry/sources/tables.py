@@ -87,11 +87,17 @@ def read_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame
 
 
 def read_transactions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a transaction history with its explicit schema (CSV or Parquet)."""
-    reader = spark.read.schema(TRANSACTION_SCHEMA)
+    """Read a transaction history with its explicit schema (CSV as written by :func:`write_csv`, or Parquet)."""
     if fmt == "csv":
-        return reader.option("header", True).csv(path)
-    return reader.parquet(path)
+        return read_csv(spark, path, TRANSACTION_SCHEMA)
+    return spark.read.schema(TRANSACTION_SCHEMA).parquet(path)
+
+
+# How CSV fields spell what would be lost or would cut a line in two. Backslashes come first, as the others bring some.
+CSV_MARKS = (("\\", r"\s"), ("\n", r"\n"), ("\r", r"\r"))
+CSV_NULL = r"\N"
+CSV_OPTIONS = {"header": True, "quoteAll": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False, "emptyValue": ""}
 
 
 def _flatten_for_text(df: DataFrame) -> DataFrame:
@@ -106,8 +112,39 @@ def _flatten_for_text(df: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write rows as CSV with a header; nested columns are written as JSON."""
-    _flatten_for_text(df).write.mode(mode).option("header", True).csv(path)
+    """Write rows as CSV with a header; nested columns are written as JSON.
+
+    Null is ``\\N`` and so differs from empty text; line breaks are ``\\n`` and
+    ``\\r`` and a backslash is ``\\s``. Each row is one line, so that readers can
+    split large files.
+    """
+    flat = _flatten_for_text(df)
+    fields = []
+    for name in flat.columns:
+        text = F.col(f"`{name}`").cast("string")
+        for value, mark in CSV_MARKS:
+            text = F.replace(text, F.lit(value), F.lit(mark))
+        fields.append(F.coalesce(text, F.lit(CSV_NULL)).alias(name))
+    flat.select(*fields).write.mode(mode).options(**CSV_OPTIONS).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read what :func:`write_csv` wrote, with every value as it was. An empty field of a type other than text is null."""
+    texts = T.StructType([T.StructField(field.name, T.StringType()) for field in schema])
+    rows = spark.read.schema(texts).options(**CSV_OPTIONS).csv(path)
+    columns = []
+    for field in schema:
+        raw = F.coalesce(F.col(f"`{field.name}`"), F.lit(""))
+        text = raw
+        for value, mark in reversed(CSV_MARKS):
+            text = F.replace(text, F.lit(mark), F.lit(value))
+        text = F.when(raw != CSV_NULL, text)
+        if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            text = F.from_json(text, field.dataType)
+        elif not isinstance(field.dataType, T.StringType):
+            text = F.when(text != "", text).cast(field.dataType)
+        columns.append(text.alias(field.name))
+    return rows.select(*columns)
 
 
 def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
