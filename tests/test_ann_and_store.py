@@ -1,6 +1,7 @@
 """Approximate joins meet their recall bounds; stores round-trip exactly."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from txnsentry.operators import ann, knn
 from txnsentry.plans import ann as ann_jobs
@@ -56,3 +57,10 @@ def test_batch_search_each_k_is_prefix_of_exact(spark, sf001):
             assert round(r["distance"], 9) == exact[(r["query_id"], r["rank"])]
     n_q = len({r["query_id"] for r in rows})
     assert sum(1 for r in rows if r["k"] == 5) == 5 * n_q
+
+
+@pytest.mark.parametrize("search", [ann.knn_join_ivf, ann.knn_join_pq, ann.knn_join_lsh])
+def test_approximate_search_over_hardly_any_vectors(spark, search):
+    table = spark.createDataFrame([(i, [float(i)] * 32) for i in range(2)], "vec_id long, embedding array<float>")
+    for n in (0, 1):
+        assert [(r.query_id, r.neighbor_id, r["rank"]) for r in search(table.where(F.col("vec_id") < n)).collect()] == [(0, 0, 1)] * n

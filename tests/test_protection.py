@@ -1,8 +1,11 @@
 """Masking, encryption and quota jobs."""
 
 import datetime as dt
+import random
 from collections import deque
 
+from pyspark.sql import functions as F
+
 from tests.oracle import assert_matches
 from txnsentry.operators import protection as ops
 from txnsentry.plans import protection as jobs
@@ -48,6 +51,20 @@ def test_quota_example(spark):
     assert got == {0: True, 1: True, 2: False, 3: False, 4: True}
 
 
+def test_a_busy_client_is_shared_out_at_its_pauses(spark):
+    draw, base = random.Random(2), dt.datetime(2025, 1, 1)
+    times = [base + dt.timedelta(hours=5 * burst, seconds=draw.randint(0, 40)) for burst in range(60) for _ in range(8)]
+    df = spark.createDataFrame([(i, "one", t) for i, t in enumerate(times)], "request_id long, client_id string, ts timestamp_ntz")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        found = ops.rate_limit_events(df, limit=3, window_seconds=20).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", True)
+    micros = [(i, "one", int(t.timestamp() * 1_000_000)) for i, t in enumerate(times)]
+    assert {r.request_id: r.allowed for r in found} == _brute_force(micros, 3, 20 * 1_000_000)
+    assert len({r.task for r in found}) == 8
+
+
 def test_quota_matches_brute_force(spark, sf001):
     req = spark.read.parquet(f"{sf001}/api_requests.parquet").dropDuplicates(["request_id"])
     rows = [(r["request_id"], r["client_id"], r["ts"]) for r in req.collect()]

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnsentry.functions.text import wall_clock
+from txnsentry.operators.features import time_since_previous
+from txnsentry.operators.history import totals_before
 
 SENSITIVE_COLUMNS = ("credit_card", "ssn", "password", "account_number", "api_key")
 
@@ -83,13 +85,23 @@ def rate_limit_events(requests: DataFrame, limit: int = 100, window_seconds: int
 
     A request is allowed when fewer than ``limit`` earlier allowed requests
     of its key have times in ``[ts - window, ts]``; refused requests use no
-    quota. Decisions chain, so each key is scanned in (ts, id) order inside
-    one task, holding at most ``limit`` times.
+    quota. Decisions chain only while a key stays busy: after a pause longer
+    than the window its quota is whole again. Each busy stretch is scanned by
+    itself in (ts, id) order, holding at most ``limit`` times, so a key with
+    many requests is shared out at its pauses. Times are never null.
     """
     rows = requests.dropDuplicates([id_col]).select(id_col, key_col, ts_col)
-    ordered = rows.repartition(key_col).sortWithinPartitions(key_col, ts_col, id_col)
-    schema = f"{id_col} long, {key_col} string, {ts_col} timestamp_ntz, allowed boolean"
-    return ordered.mapInPandas(_sliding_quota(limit, window_seconds * 1_000_000, key_col, ts_col), schema)
+    before = time_since_previous(rows, key_col, ts_col, id_col)
+    gap = F.timestamp_diff("MICROSECOND", F.col("prev_tx_time"), F.col(ts_col))
+    moment = F.expr("INTERVAL '0.000001' SECOND")
+    begins = (before.where(gap.isNull() | (gap > window_seconds * 1_000_000))
+              .select(key_col, (F.col(ts_col) - moment).alias(ts_col)))
+    stretch = F.concat_ws(" ", F.col("last_time").cast("string"), key_col)
+    ordered = (totals_before(rows, begins, [key_col], ts_col, {})
+               .select(id_col, key_col, ts_col, stretch.alias("_stretch"))
+               .repartition("_stretch").sortWithinPartitions("_stretch", ts_col, id_col))
+    schema = f"{id_col} long, {key_col} string, {ts_col} timestamp_ntz, _stretch string, allowed boolean"
+    return ordered.mapInPandas(_sliding_quota(limit, window_seconds * 1_000_000, "_stretch", ts_col), schema).drop("_stretch")
 
 
 def remaining_quota(decisions: DataFrame, as_of: dt.datetime, limit: int = 100, window_seconds: int = 3600,
