@@ -13,6 +13,7 @@ from txnsentry.operators import evaluation, registry
 from txnsentry.plans import neighbors
 from txnsentry.plans.alerts import BUILD_AS_OF
 from txnsentry.session import checkpoint_root, run_folder
+from txnsentry.sources.batch_store import BatchStore
 from txnsentry.sources.tables import read_table, write_json
 
 REPORT_SETTINGS = {
@@ -23,6 +24,8 @@ REPORT_SETTINGS = {
     "k": neighbors.K,
 }
 
+CALIBRATED_AT = dt.datetime(2026, 1, 1)
+
 
 def _scores(spark: SparkSession, base: str) -> DataFrame:
     return neighbors.knn_anomaly_score(spark, base)
@@ -89,6 +92,33 @@ def pr_curve_auc(spark: SparkSession, base: str) -> DataFrame:
     return evaluation.pr_curve(labelled.persist())
 
 
+def calibrate_detector(spark: SparkSession, base: str, versions_path: str | None = None, model_id: str = "knn_cosine",
+                       as_of: dt.datetime = CALIBRATED_AT) -> DataFrame:
+    """Register the neighbour detector's best threshold as the model's next version.
+
+    Versions registered here are kept at ``versions_path`` beside the stored
+    ones, which stay as they are; without a path they begin in a new folder.
+    """
+    checkpoint_root(spark)
+    stored = read_table(spark, base, "model_versions")
+    registry_store = BatchStore(spark, versions_path or f"{run_folder(spark, 'calibrate_detector')}/model_versions", stored.schema)
+    labelled = evaluation.with_labels(_scores(spark, base), read_table(spark, base, "card_txns"))
+    best = evaluation.best_threshold(labelled.withColumn("distance", F.round("avg_distance", 6)), "distance").checkpoint()
+    known = stored.unionByName(registry_store.read()).where(F.col("model_id") == model_id).count()
+    version = f"v{known + 1}"
+    metrics = ("precision", "recall", "f1_score")
+    row = best.select(
+        F.lit(model_id).alias("model_id"), F.lit(version).alias("version"), F.lit("nearest neighbours").alias("model_type"),
+        F.lit(as_of).cast("timestamp_ntz").alias("created_at"),
+        F.create_map(*[c for m in metrics for c in (F.lit(m), F.col(m))]).alias("metrics"),
+        F.create_map(F.lit("threshold"), F.col("threshold").cast("string")).alias("parameters"),
+        F.lit("").alias("artifacts_path"), F.lit("Threshold with the best F1 on labelled rows").alias("description"))
+    if not best.isEmpty():
+        registry_store.append(row, f"{model_id} {version}")
+    return best.select(F.lit(model_id).alias("model_id"), F.lit(version).alias("version"), "threshold", "n_labelled",
+                       "num_anomalies", *metrics)
+
+
 def metrics_long(spark: SparkSession, base: str) -> DataFrame:
     """Stored model metrics, one row per (model, version, metric)."""
     return registry.metrics_long(read_table(spark, base, "model_versions"))
