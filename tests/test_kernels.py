@@ -90,11 +90,12 @@ def test_pr_area_example(spark):
     assert abs(rows[0]["pr_auc"] - 19 / 24) < 1e-12
 
 
-def test_bounded_percentiles_equal_exact(spark):
+def test_selected_percentiles_equal_exact(spark, monkeypatch):
+    monkeypatch.setattr(stats, "APPROX_ACCURACY", 20)
     values = [float(x) for x in np.random.default_rng(1).normal(size=5001)]
     df = spark.createDataFrame([(v,) for v in values], "x double")
     exact = np.quantile(values, [0.5, 0.9, 0.99])
-    got = stats.exact_percentiles(df, "x", [0.5, 0.9, 0.99], limit=200)
+    got = stats.exact_percentiles(df, "x", [0.5, 0.9, 0.99])
     assert np.allclose(got, exact, rtol=0, atol=1e-12)
 
 

@@ -1,20 +1,20 @@
 """Exact global statistics with bounded memory.
 
 Spark's exact ``percentile`` keeps every distinct value of the column in one
-aggregation buffer. That is fine up to about a million values; beyond it,
-:func:`exact_percentiles` narrows a bracket around each wanted rank with
-``percentile_approx`` and counts, until the bracket holds few enough rows to
-sort, so no task ever holds the whole column.
+buffer. :func:`exact_percentiles` selects the wanted values instead: a quantile
+sketch proposes two of them close to a rank, exact counts show on which side of
+each the rank lies, and the range between them is searched next. All columns
+and ranks share the passes over the table, and only counts reach the driver.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-EXACT_BUFFER_LIMIT = 1_000_000
 APPROX_ACCURACY = 10_000
 
 
@@ -23,67 +23,75 @@ def nan_to_null(c):
     return F.when(~F.isnan(col), col)
 
 
-def _value_at_rank(df: DataFrame, col: str, rank: int, limit: int):
-    """The value at 0-based ``rank`` in ascending order of non-null ``col``."""
-    lo = hi = None
-    below = 0
-    while True:
-        sub = df
-        if lo is not None:
-            sub = df.where((F.col(col) >= lo) & (F.col(col) <= hi))
-        m = sub.count()
-        target = rank - below
-        if m <= limit:
-            rows = sub.select(col).orderBy(col).limit(target + 1).collect()
-            return rows[-1][0]
-        rel = target / max(1, m - 1)
-        width = 2.0 / APPROX_ACCURACY
-        a, b = sub.agg(F.percentile_approx(
-            col, [max(0.0, rel - width), min(1.0, rel + width)], APPROX_ACCURACY)).first()[0]
-        counts = sub.agg(F.count_if(F.col(col) < a).alias("lt"),
-                         F.count_if(F.col(col) <= b).alias("le")).first()
-        if not (counts["lt"] <= target < counts["le"]) or counts["le"] - counts["lt"] >= m:
-            # The sketch missed; fall back to the exact aggregate on this subset.
-            return sub.agg(F.percentile(col, target / max(1, m - 1))).first()[0]
-        below += counts["lt"]
-        lo, hi = a, b
-
-
-def exact_percentiles(df: DataFrame, col: str, qs, limit: int = EXACT_BUFFER_LIMIT):
+class _Search:
+    """The range of values, ends excluded, that still holds the value at a 0-based rank of a column."""
+
+    def __init__(self, col: str, rank: int, n: int):
+        self.col, self.rank = F.col(f"`{col}`"), rank
+        self.low = self.high = self.found = None
+        self.below, self.inside = 0, n
+
+    def proposals(self):
+        held = self.col
+        if self.low is not None:
+            held = F.when(self.col > self.low, held)
+        if self.high is not None:
+            held = F.when(self.col < self.high, held)
+        share, margin = (self.rank - self.below + 0.5) / self.inside, 1.5 / APPROX_ACCURACY
+        return F.percentile_approx(held, [max(0.0, share - margin), min(1.0, share + margin)], APPROX_ACCURACY)
+
+    def narrow(self, value, less: int, up_to: int) -> None:
+        """Use that ``less`` values lie below ``value`` and ``up_to`` do not lie above it."""
+        if less <= self.rank < up_to:
+            self.found = value
+        elif self.rank < less and (self.high is None or value < self.high):
+            self.high, self.inside = value, less - self.below
+        elif self.rank >= up_to and (self.low is None or value > self.low):
+            self.inside += self.below - up_to
+            self.low, self.below = value, up_to
+
+
+def _values_at(df: DataFrame, ranks: dict[str, set[int]], counts: dict[str, int]) -> dict[tuple[str, int], float]:
+    searches = {(c, rank): _Search(c, rank, counts[c]) for c, wanted in ranks.items() for rank in wanted}
+    while open_ones := [s for s in searches.values() if s.found is None]:
+        pairs = df.agg(*[s.proposals().alias(f"p{i}") for i, s in enumerate(open_ones)]).first()
+        sides = df.agg(*[F.count_if(op(s.col, F.lit(v))).alias(f"c{i}_{j}_{k}")
+                         for i, (s, pair) in enumerate(zip(open_ones, pairs)) for j, v in enumerate(pair)
+                         for k, op in enumerate((lambda c, x: c < x, lambda c, x: c <= x))]).first()
+        for i, (search, pair) in enumerate(zip(open_ones, pairs)):
+            for value, less, up_to in zip(pair, sides[4 * i:4 * i + 4:2], sides[4 * i + 1:4 * i + 4:2]):
+                search.narrow(value, less, up_to)
+    return {key: search.found for key, search in searches.items()}
+
+
+def _percentiles(df: DataFrame, cols: Iterable[str], qs) -> dict[str, list[float | None]]:
+    """Interpolated percentiles of every column; nulls are skipped."""
+    cols = list(cols)
+    if not cols:
+        return {}
+    counts = dict(zip(cols, df.agg(*[F.count(f"`{c}`") for c in cols]).first()))
+    places = {c: [q * (counts[c] - 1) for q in qs] for c in cols if counts[c]}
+    found = _values_at(df, {c: {r for p in own for r in (math.floor(p), math.ceil(p))} for c, own in places.items()}, counts)
+
+    def between(c: str, place: float) -> float:
+        low, high = found[c, math.floor(place)], found[c, math.ceil(place)]
+        return low if low == high else low + (high - low) * (place - math.floor(place))
+
+    return {c: [between(c, p) for p in places[c]] if c in places else [None] * len(qs) for c in cols}
+
+
+def exact_percentiles(df: DataFrame, col: str, qs):
     """Linearly interpolated percentiles (position ``q * (n - 1)``) of ``col``.
 
     Nulls are skipped; returns ``None`` for each ``q`` when there is no value.
     """
-    values = df.select(F.col(col).alias("_v")).where(F.col("_v").isNotNull())
-    n = values.count()
-    if n == 0:
-        return [None for _ in qs]
-    if n <= limit:
-        row = values.agg(*[F.percentile("_v", float(q)).alias(f"p{i}") for i, q in enumerate(qs)]).first()
-        return [row[f"p{i}"] for i in range(len(qs))]
-    out = []
-    for q in qs:
-        pos = q * (n - 1)
-        r0, r1 = math.floor(pos), math.ceil(pos)
-        v0 = _value_at_rank(values, "_v", r0, limit)
-        v1 = v0 if r1 == r0 else _value_at_rank(values, "_v", r1, limit)
-        out.append(v0 + (v1 - v0) * (pos - r0))
-    return out
-
-
-def column_medians(df: DataFrame, cols, limit: int = EXACT_BUFFER_LIMIT) -> dict:
+    return _percentiles(df.select(col), [col], qs)[col]
+
+
+def column_medians(df: DataFrame, cols) -> dict:
     """Exact medians of several numeric columns (NaN counted as missing)."""
     clean = df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in cols])
-    counts = clean.agg(*[F.count(c).alias(c) for c in cols]).first()
-    small = [c for c in cols if counts[c] <= limit]
-    out = {}
-    if small:
-        row = clean.agg(*[F.median(c).alias(c) for c in small]).first()
-        out.update({c: row[c] for c in small})
-    for c in cols:
-        if c not in out:
-            out[c] = exact_percentiles(clean, c, [0.5], limit)[0]
-    return out
+    return {c: own[0] for c, own in _percentiles(clean, cols, [0.5]).items()}
 
 
 def column_modes(df: DataFrame, cols) -> DataFrame:

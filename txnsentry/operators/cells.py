@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnsentry.session import stored
+
 CELL_ROWS = 512
 MAX_CELLS = 4096
 BLOCK_ROWS = 4096
@@ -72,13 +74,13 @@ class Cells:
 
 
 def into_cells(members: DataFrame, metric: str, cell_rows: int = CELL_ROWS, vec: str = "v") -> tuple[Cells, DataFrame]:
-    """Cells for a table of vectors, and the table with its ``cell``, checkpointed."""
+    """Cells for a table of vectors, and the table with its ``cell``, stored."""
     n = members.count()
     n_cells = min(MAX_CELLS, max(1, math.ceil(n / cell_rows)))
     # Distinct vectors, so that a much-repeated one is a centre once.
     drawn = members.select(vec).distinct().orderBy(F.xxhash64(vec)).limit(n_cells).toPandas()
     cells = Cells(points(drawn[vec], metric) if len(drawn) else np.zeros((1, 1)), metric)
-    placed = members.withColumn("_near", cells.nearest(F.col(vec))).select("*", "_near.*").drop("_near").checkpoint()
+    placed = stored(members.withColumn("_near", cells.nearest(F.col(vec))).select("*", "_near.*").drop("_near"), "cells")
     cells.radii, cells.counts = np.zeros(len(cells.centres)), np.zeros(len(cells.centres), np.int64)
     for row in placed.groupBy("cell").agg(F.max("apart").alias("radius"), F.count(F.lit(1)).alias("n")).collect():
         cells.radii[row.cell], cells.counts[row.cell] = row.radius, row.n

@@ -12,7 +12,7 @@ Visitors and members meet in bounded blocks, three times:
    a spanning forest (stars around each local minimum id), so a dense clump
    of copies costs a handful of edges instead of all its pairs;
 3. the forests are joined into components with large-star / small-star
-   rounds (Kiveris et al., 2014), checkpointed each round;
+   rounds (Kiveris et al., 2014), stored each round;
 4. border pass: each non-core vector takes the smallest component label
    among its adjacent cores.
 
@@ -31,9 +31,8 @@ from pyspark.sql import functions as F
 from txnsentry.functions.vectors import cosine_distance
 from txnsentry.operators.cells import BLOCK_ROWS, CELL_ROWS, into_cells, meet_in_cells
 from txnsentry.operators.knn import stack_vectors, unit_rows
-from txnsentry.session import checkpoint_root
+from txnsentry.session import stored
 
-MAX_ROUNDS = 64
 
 
 def _meetings(visits: DataFrame, members: DataFrame, block_rows: int, extra=()):
@@ -109,16 +108,16 @@ def _border_kernel(eps):
     return run
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Minimum-id label of every node that appears in ``(src, dst)`` edges.
 
     Alternates large-star and small-star rounds until the edge set stops
-    changing; each round's edges are checkpointed to cut the lineage.
+    changing; each round's edges are stored to cut the lineage.
     """
     e = (edges.where(F.col("src") != F.col("dst"))
          .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct())
-    e = e.checkpoint()
-    for _ in range(max_rounds):
+    e = stored(e, "component-edges")
+    while True:
         both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         m = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
         large = (both.join(m, "src").where(F.col("dst") > F.col("src"))
@@ -131,14 +130,13 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
                  .unionByName(m2.select("src", F.col("m").alias("dst"))))
         small = (small.where(F.col("src") != F.col("dst"))
                  .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct())
-        small = small.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).checkpoint()
+        small = stored(small.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")), "component-edges")
         changed = small.exceptAll(e).limit(1).count() + e.exceptAll(small).limit(1).count()
         e = small
         if changed == 0:
             both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
             return both.groupBy(F.col("src").alias("node")).agg(
                 F.least(F.min("dst"), F.col("src")).alias("label"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def ordered_index(values: DataFrame, col: str, n_buckets: int = 64) -> DataFrame:
@@ -171,26 +169,25 @@ def dbscan(vectors: DataFrame, eps: float = 0.3, min_samples: int = 5, id_col: s
     Equal vectors take part once, counted as often as they occur.
     """
     spark = vectors.sparkSession
-    checkpoint_root(spark)
     v = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vec_col).alias("v"))
     distinct = v.groupBy("v").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
     cells, points = into_cells(distinct, "cosine", cell_rows)
     if not cells.counts.any():
         return spark.createDataFrame([], f"{id_col} long, cluster int")
     reach = F.lit(math.sqrt(2 * eps))
-    visits = points.select("id", "v", F.explode(cells.within_reach(F.col("v"), reach)).alias("cell")).checkpoint()
+    visits = stored(points.select("id", "v", F.explode(cells.within_reach(F.col("v"), reach)).alias("cell")), "cells-within-reach")
     degree = (_meetings(visits, points, block_rows, extra=("copies",)).applyInPandas(_degree_kernel(eps), "id long, degree long")
               .groupBy("id").agg(F.sum("degree").alias("degree")))
-    flagged = points.join(degree, "id", "left").withColumn(
-        "core", F.coalesce(F.col("degree"), F.lit(0)) >= F.lit(min_samples)).drop("degree").checkpoint()
+    flagged = stored(points.join(degree, "id", "left").withColumn(
+        "core", F.coalesce(F.col("degree"), F.lit(0)) >= F.lit(min_samples)).drop("degree"), "core-vectors")
     edges = _meetings(visits, flagged, block_rows, extra=("core",)).applyInPandas(
         _forest_kernel(eps), "src long, dst long")
     comp = connected_components(edges)
     cores = flagged.where("core").select("id")
     core_labels = cores.join(comp.withColumnRenamed("node", "id"), "id", "left") \
         .select("id", F.coalesce("label", "id").alias("label"))
-    labelled = (flagged.join(core_labels, "id", "left")
-                .select("id", "v", "cell", "core", F.coalesce("label", F.lit(-1)).alias("label")).checkpoint())
+    labelled = stored(flagged.join(core_labels, "id", "left")
+                      .select("id", "v", "cell", "core", F.coalesce("label", F.lit(-1)).alias("label")), "labelled-vectors")
     border = (_meetings(visits, labelled, block_rows, extra=("core", "label"))
               .applyInPandas(_border_kernel(eps), "id long, label long")
               .groupBy("id").agg(F.min("label").alias("blabel")))

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnsentry.operators.cells import CELL_ROWS, into_cells, meet_in_cells
-from txnsentry.session import checkpoint_root
+from txnsentry.session import stored
 
 PARTIAL_SCHEMA = "query_id long, neighbor_id long, distance double, rank_key double"
 NEIGHBOR_COLUMNS = ["query_id", "neighbor_id", "rank", "distance"]
@@ -205,26 +205,25 @@ def _broadcast_partial(spark: SparkSession, q: DataFrame, c: DataFrame, k, metri
 
 def _pruned_partial(q: DataFrame, c: DataFrame, k: int, metric: str, exclude_self: bool, cell_rows: int) -> DataFrame:
     """Neighbours of every query from its own cell and from those within the reach that this leaves."""
-    checkpoint_root(q.sparkSession)
     cells, members = into_cells(c, metric, cell_rows)
     if not cells.counts.any():
         return q.sparkSession.createDataFrame([], PARTIAL_SCHEMA)
     kernel = _cogroup_kernel(k + exclude_self, metric, False)
-    asked = (q.select("v").distinct().withColumn("home", cells.nearest(F.col("v"))["cell"])
-             .withColumn("asked", F.monotonically_increasing_id()).checkpoint())
+    asked = stored(q.select("v").distinct().withColumn("home", cells.nearest(F.col("v"))["cell"])
+                   .withColumn("asked", F.monotonically_increasing_id()), "asked-vectors")
 
     def search(visitors: DataFrame) -> DataFrame:
         return meet_in_cells(visitors.select(F.col("asked").alias("qid"), "v", "cell"), members, "qid", "cid") \
             .applyInPandas(kernel, PARTIAL_SCHEMA)
 
-    first = search(asked.withColumn("cell", F.col("home"))).checkpoint()
+    first = stored(search(asked.withColumn("cell", F.col("home"))), "home-neighbours")
     farthest = F.max("distance") if metric == "l2" else F.greatest(F.max("distance"), F.lit(0.0)) * 2
     place = F.row_number().over(Window.partitionBy("query_id").orderBy("rank_key", "neighbor_id"))
     reach = (first.withColumn("place", place).where(F.col("place") <= k + exclude_self).groupBy("query_id")
              .agg(F.when(F.count(F.lit(1)) == k + exclude_self, F.sqrt(farthest)).alias("reach")))
-    others = (asked.join(reach, F.col("asked") == F.col("query_id"), "left")
-              .withColumn("cell", F.explode(cells.within_reach(F.col("v"), F.col("reach"))))
-              .where(F.col("cell") != F.col("home")).checkpoint())
+    others = stored(asked.join(reach, F.col("asked") == F.col("query_id"), "left")
+                    .withColumn("cell", F.explode(cells.within_reach(F.col("v"), F.col("reach"))))
+                    .where(F.col("cell") != F.col("home")), "cells-within-reach")
     found = merge_partial_topk(first.unionByName(search(others)), k + exclude_self, keep_key=True)
     # Every query takes the neighbours found for its vector.
     shared = asked.select("v", "asked").join(found, F.col("asked") == F.col("query_id")).drop("asked", "query_id", "rank")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnsentry.session import checkpoint_root
+from txnsentry.session import stored
 
 PATTERNS = "pattern array<string>, length int, customers long, support double"
 
@@ -49,16 +49,15 @@ def frequent_sequences(purchases: DataFrame, min_support: float = 0.1) -> DataFr
     are extended. An empty table has no patterns.
     """
     spark = purchases.sparkSession
-    checkpoint_root(spark)
-    steps = next_places(purchases).checkpoint()
+    steps = stored(next_places(purchases), "next-places")
     n = steps.select("customer_id").distinct().count()
     held = (steps.where("place is null")
             .select("customer_id", F.array("category").alias("pattern"), F.col("next_place").alias("place")))
     found = spark.createDataFrame([], PATTERNS)
     while True:
-        held = held.checkpoint()
-        counts = (held.groupBy("pattern").agg(F.count(F.lit(1)).alias("customers"))
-                  .where(F.col("customers") >= F.lit(min_support) * n - 1e-9).checkpoint())
+        held = stored(held, "held-patterns")
+        counts = stored(held.groupBy("pattern").agg(F.count(F.lit(1)).alias("customers"))
+                        .where(F.col("customers") >= F.lit(min_support) * n - 1e-9), "frequent-patterns")
         if counts.isEmpty():
             return found
         found = found.unionByName(counts.select("pattern", F.size("pattern").alias("length"), "customers",

@@ -12,7 +12,7 @@ from txnsentry.operators import alerts as alert_ops
 from txnsentry.operators import evaluation, registry
 from txnsentry.plans import neighbors
 from txnsentry.plans.alerts import BUILD_AS_OF
-from txnsentry.session import checkpoint_root, run_folder
+from txnsentry.session import checkpoint_root, run_folder, stored
 from txnsentry.sources.batch_store import BatchStore
 from txnsentry.sources.tables import read_table, write_json
 
@@ -99,12 +99,11 @@ def calibrate_detector(spark: SparkSession, base: str, versions_path: str | None
     Versions registered here are kept at ``versions_path`` beside the stored
     ones, which stay as they are; without a path they begin in a new folder.
     """
-    checkpoint_root(spark)
-    stored = read_table(spark, base, "model_versions")
-    registry_store = BatchStore(spark, versions_path or f"{run_folder(spark, 'calibrate_detector')}/model_versions", stored.schema)
+    existing = read_table(spark, base, "model_versions")
+    registry_store = BatchStore(spark, versions_path or f"{run_folder(spark, 'calibrate_detector')}/model_versions", existing.schema)
     labelled = evaluation.with_labels(_scores(spark, base), read_table(spark, base, "card_txns"))
-    best = evaluation.best_threshold(labelled.withColumn("distance", F.round("avg_distance", 6)), "distance").checkpoint()
-    known = stored.unionByName(registry_store.read()).where(F.col("model_id") == model_id).count()
+    best = stored(evaluation.best_threshold(labelled.withColumn("distance", F.round("avg_distance", 6)), "distance"), "threshold")
+    known = existing.unionByName(registry_store.read()).where(F.col("model_id") == model_id).count()
     version = f"v{known + 1}"
     metrics = ("precision", "recall", "f1_score")
     row = best.select(
