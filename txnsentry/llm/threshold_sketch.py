@@ -30,7 +30,7 @@ def sketch(text: str) -> np.ndarray:
     """Retained hashes, ascending and distinct, as 32-bit numbers.
 
     The text is padded by one shingle less a byte, so that n bytes have n
-    shingles and short texts keep something too. An empty text keeps nothing.
+    shingles. The smallest hash is kept whatever its size, so only an empty text keeps nothing.
     """
     data = text.encode("utf-8", "replace")
     h1 = np.frombuffer(data + bytes(WIDTH - 1), np.uint8).astype(np.uint64) + np.uint64(1)
@@ -41,7 +41,10 @@ def sketch(text: str) -> np.ndarray:
     hashes = wide[:-8] * FACTORS[3] + rolling[16:]
     hashes = (hashes ^ hashes >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
     hashes ^= hashes >> np.uint64(29)
-    return np.unique(hashes[hashes < np.uint64((1 << 64) // FRACTION)] >> np.uint64(28)).astype("<u4")
+    kept = hashes < np.uint64((1 << 64) // FRACTION)
+    if len(hashes):
+        kept[hashes.argmin()] = True
+    return np.unique(hashes[kept] >> np.uint64(28)).astype("<u4")
 
 
 def merged(*sketches: np.ndarray) -> np.ndarray:
@@ -74,15 +77,12 @@ def with_successors(docs: DataFrame, n_ranges: int) -> DataFrame:
     heads = sorted(docs.select(F.col("doc_id").cast("long").alias("doc_id")).groupBy(own.alias("part"))
                    .agg(F.max("doc_id").alias("head")).collect())
     before = {part: heads[i - 1].part for i, (part, _) in enumerate(heads)}
-    is_head = F.lit(False)
-    target = F.lit(0)
-    for part, head in heads:
-        here = (F.col("part") == part) & F.col("doc_id").eqNullSafe(F.lit(head).cast("long"))
-        is_head, target = is_head | here, F.when(here, before[part]).otherwise(target)
-    places = F.when(is_head, F.array(F.struct(F.col("part").alias("part"), F.lit(False).alias("guest")),
-                                     F.struct(target.alias("part"), F.lit(True).alias("guest")))) \
-        .otherwise(F.array(F.struct(F.col("part").alias("part"), F.lit(False).alias("guest"))))
-    return (rows.withColumn("part", own).select("doc_id", "text", F.inline(places))
+    table = docs.sparkSession.createDataFrame([(part, head, before[part]) for part, head in heads],
+                                              "part int, head long, target int")
+    at_home = F.struct(F.col("part").alias("part"), F.lit(False).alias("guest"))
+    abroad = F.struct(F.col("target").alias("part"), F.lit(True).alias("guest"))
+    places = F.when(F.col("doc_id").eqNullSafe(F.col("head")), F.array(at_home, abroad)).otherwise(F.array(at_home))
+    return (rows.withColumn("part", own).join(F.broadcast(table), "part").select("doc_id", "text", F.inline(places))
             .repartitionById(len(heads) or 1, F.col("part"))
             .sortWithinPartitions("guest", F.col("doc_id").desc_nulls_last(), "text").select("doc_id", "text", "guest"))
 
