@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 
 # Unicode white space without the plain space and the line feed.
 OTHER_SPACE = "\t\x0b\x0c\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-SLICE_BYTES = 3_000_000
+SLICE_BYTES = 1_500_000
 CACHED_PIECES = 700_000
 
 
