@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import math
 from collections import Counter
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,12 +28,45 @@ ACCESS_KEY, LONG_HEX = r"AKIA[A-Z0-9]{14,}", r"[0-9a-f]{16,}"
 RUN = r"[A-Za-z0-9+/_=-]{16,}"
 KINDS = ("assign", "access", "hex", "random")
 FOUND = "array<struct<start:int,end:int,match:string>>"
+# Elements of an array that are gathered before they join the rest.
+BLOCK = 128
 # Shorter runs say too little to be judged by the models; the ratio is natural logarithms per character.
 LEAST_RUN, LEAST_RATIO = 20, 0.5
 # Weight of a character's overall share, in counts.
 PRIOR = 5.0
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed only once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _blocks(values: Column) -> Column:
+    """A non-empty array cut into arrays of ``BLOCK`` elements.
+
+    Each step over an array copies what it has gathered; in blocks, that stays
+    small however many elements there are.
+    """
+    def cut(whole: Column) -> Column:
+        last = F.floor((F.size(whole) - 1) / BLOCK).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(whole, i * BLOCK + 1, BLOCK))
+    return _with(values, cut)
+
+
+def _gather(values: Column, start: Column, kind: str, step: Callable[[Column, Column], Column]) -> Column:
+    """Walk a non-empty array from position ``start``; ``step`` gives the next ``at`` and all that is ``found`` so far.
+
+    Returns the last ``at`` and everything found, an array of type ``kind``.
+    """
+    def block(state: Column, part: Column) -> Column:
+        walked = F.aggregate(part, F.struct(state["at"].alias("at"), F.array().cast(kind).alias("found")), step)
+        return _with(walked, lambda w: F.struct(
+            w["at"].alias("at"), F.concat(state["found"], F.array(w["found"])).alias("found")))
+
+    begin = F.struct(start.cast("int").alias("at"), F.array().cast(f"array<{kind}>").alias("found"))
+    return F.aggregate(_blocks(values), begin, block, lambda s: F.struct(s["at"].alias("at"), F.flatten(s["found"]).alias("found")))
+
+
 def match_positions(gaps: Column, matches: Column, offset: Column | int = 0) -> Column:
     """``(start, end, match)`` of matches, from the texts between them."""
     def step(state: Column, pair: Column) -> Column:
@@ -42,9 +76,28 @@ def match_positions(gaps: Column, matches: Column, offset: Column | int = 0) ->
         return F.struct(end.alias("at"), F.when(pair["match"].isNull(), state["found"])
                         .otherwise(F.concat(state["found"], one)).alias("found"))
 
-    begin = F.struct((F.lit(0) + offset).cast("int").alias("at"), F.array().cast(FOUND).alias("found"))
-    pairs = F.arrays_zip(gaps.alias("gap"), matches.alias("match"))
-    return F.aggregate(pairs, begin, step)["found"]
+    return _gather(F.arrays_zip(gaps.alias("gap"), matches.alias("match")), F.lit(0) + offset, FOUND, step)["found"]
+
+
+def blanked(text: Column, spans: Column) -> Column:
+    """The text with the characters of all spans replaced by asterisks; spans are ordered by start and may overlap."""
+    def block(state: Column, part: Column) -> Column:
+        begin = state["at"]
+        until = F.greatest(begin, F.array_max(F.transform(part, lambda s: s["end"])))
+
+        def hide(region: Column) -> Column:
+            def step(done: Column, s: Column) -> Column:
+                kept = F.substr(region, done["at"] - begin + 1, F.greatest(F.lit(0), s["start"] - done["at"]))
+                stars = F.repeat(F.lit("*"), s["end"] - F.greatest(s["start"], done["at"]))
+                return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.concat(done["text"], kept, stars).alias("text"))
+            return F.aggregate(part, F.struct(begin.alias("at"), F.lit("").alias("text")), step)["text"]
+
+        hidden = _with(F.substr(text, begin + 1, until - begin), hide)
+        return F.struct(until.alias("at"), F.concat(state["pieces"], F.array(hidden)).alias("pieces"))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("pieces"))
+    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(
+        _blocks(spans), start, block, lambda s: F.concat(F.array_join(s["pieces"], ""), F.substr(text, s["at"] + 1))))
 
 
 def _inside(runs: Column, pattern: str, kind: int) -> Column:
@@ -62,7 +115,7 @@ def _of_kind(spans: Column, kind: int) -> Column:
 
 
 def candidates(docs: DataFrame, text_col: str, carry: list[str]) -> DataFrame:
-    """``doc`` (the carried columns), the patterns' finds as ``base`` and the long runs apart from them as ``runs``."""
+    """``doc`` (the carried columns), the patterns' finds as ``base`` and the long runs of what they leave as ``runs``."""
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     split = docs.select(F.struct(*carry).alias("doc"), text.alias("text")).select(
         "doc", "text", F.split("text", ASSIGNED, -1).alias("assign_gaps"), F.split("text", RUN, -1).alias("run_gaps"))
@@ -71,12 +124,14 @@ def candidates(docs: DataFrame, text_col: str, carry: list[str]) -> DataFrame:
         return F.when(F.size(gaps) > 1, match_positions(F.col(gaps), F.regexp_extract_all("text", F.lit(pattern), F.lit(0)))) \
             .otherwise(F.array().cast(FOUND))
 
-    spans = split.select("doc", found("assign_gaps", ASSIGNED).alias("assigned"), found("run_gaps", RUN).alias("runs"))
+    spans = split.select("doc", "text", found("assign_gaps", ASSIGNED).alias("assigned"), found("run_gaps", RUN).alias("runs"))
     long_enough = F.filter("assigned", lambda s: F.length(F.regexp_replace(s["match"], BEFORE_VALUE, "")) >= LEAST_VALUE)
     base = F.concat(_of_kind(long_enough, 0), _inside(F.col("runs"), ACCESS_KEY, 1), _inside(F.col("runs"), LONG_HEX, 2))
-    return spans.select("doc", "runs", F.array_sort(base).alias("base")).select(
-        "doc", "base", F.filter("runs", lambda r: ~F.exists(
-            "base", lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"]))).alias("runs"))
+    # Where the patterns found something, what they left of the text is searched for long runs again.
+    based = spans.select("doc", "text", "runs", F.array_sort(base).alias("base"))
+    rest = based.select("doc", "base", "runs", F.when(F.size("base") > 0, blanked(F.col("text"), F.col("base"))).alias("text"))
+    left = rest.select("doc", "base", "runs", "text", F.split("text", RUN, -1).alias("rest_gaps"))
+    return left.select("doc", "base", F.when(F.size("base") > 0, found("rest_gaps", RUN)).otherwise(F.col("runs")).alias("runs"))
 
 
 def character_model(found: DataFrame) -> list[float]:
@@ -134,8 +189,7 @@ def find_secrets(docs: DataFrame, carry: list[str], text_col: str = "text") -> D
 
 def mask_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The documents with every secret's characters replaced by asterisks; all else stays as it was."""
-    hidden = F.aggregate("spans", F.col(f"doc.{text_col}"), lambda text, s: F.overlay(
-        text, F.repeat(F.lit("*"), s["end"] - s["start"]), s["start"] + 1, s["end"] - s["start"]))
+    hidden = blanked(F.col(f"doc.{text_col}"), F.col("spans"))
     return (find_secrets(docs, docs.columns, text_col).select(F.col("doc").withField(text_col, hidden).alias("doc"))
             .select("doc.*"))
 
