@@ -1,5 +1,6 @@
 """Approximate joins meet their recall bounds; stores round-trip exactly."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,3 +65,22 @@ def test_approximate_search_over_hardly_any_vectors(spark, search):
     table = spark.createDataFrame([(i, [float(i)] * 32) for i in range(2)], "vec_id long, embedding array<float>")
     for n in (0, 1):
         assert [(r.query_id, r.neighbor_id, r["rank"]) for r in search(table.where(F.col("vec_id") < n)).collect()] == [(0, 0, 1)] * n
+
+
+def test_distances_by_product_codes_are_close_and_complete(spark, sf001):
+    vectors = neighbors.l2_collection(spark, sf001)
+    found = ann_jobs.knn_join_pq(spark, sf001).toPandas()
+    known = {r.vec_id: np.array(r.embedding, float) for r in vectors.collect()}
+    true = np.array([((known[q] - known[n]) ** 2).sum() for q, n in zip(found["query_id"], found["neighbor_id"])])
+    assert np.abs(found["distance"] - true).sum() <= 0.25 * true.sum()
+    assert (found.groupby("query_id")["neighbor_id"].nunique() == 10).all() and found["query_id"].nunique() == len(known)
+
+
+def test_search_by_product_codes_goes_on_to_further_cells(spark):
+    # Groups of three far apart: one probed cell never holds five neighbours. Half the rows are copies of one vector.
+    points = [[100.0 * (i // 3) + i % 3] * 32 for i in range(30)] + [[7.0] * 32] * 30
+    table = spark.createDataFrame(list(enumerate(points)), "vec_id long, embedding array<double>")
+    found = ann.knn_join_pq(table, k=5, n_cells=12, nprobe=1).toPandas()
+    assert (found.groupby("query_id").size() == 5).all()
+    copies = found[found["query_id"] >= 30].sort_values(["query_id", "rank"])
+    assert copies["neighbor_id"].tolist() == [30, 31, 32, 33, 34] * 30
