@@ -84,3 +84,18 @@ def test_search_by_product_codes_goes_on_to_further_cells(spark):
     assert (found.groupby("query_id").size() == 5).all()
     copies = found[found["query_id"] >= 30].sort_values(["query_id", "rank"])
     assert copies["neighbor_id"].tolist() == [30, 31, 32, 33, 34] * 30
+
+
+def test_recall_grows_with_the_cells_searched(spark, sf001):
+    rows = ann_jobs.ann_recall_by_probe(spark, sf001).collect()
+    assert [r.nprobe for r in rows] == [1, 5, 10, 20] and rows[2].recall >= 0.9
+    for column in ("recall", "searched_share"):
+        values = [r[column] for r in rows]
+        assert values == sorted(values) and 0 < values[0] and values[-1] <= 1
+
+
+def test_recall_over_few_vectors(spark):
+    table = spark.createDataFrame([(i, [float(i % 3)] * 4) for i in range(12)], "vec_id long, embedding array<double>")
+    every = ann.recall_by_probe(table, (5,), k=3, n_cells=2).first()
+    assert tuple(every) == (5, 12, 1.0, 1.0)
+    assert tuple(ann.recall_by_probe(table.limit(0), (5,)).first()) == (5, 0, None, None)
