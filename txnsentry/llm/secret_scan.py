@@ -204,6 +204,10 @@ def spelled(spans: Column) -> Column:
 def document_secrets(spark: SparkSession, base: str) -> DataFrame:
     """Secrets of every stored document: counts by pattern, a digest of the patterns' finds and all spans."""
     found = find_secrets(documents(spark, base), ["doc_id"])
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)]
+
+    def count(kind: int) -> Column:
+        # F.filter passes a second argument, the place, to functions that take one.
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind]}")
+
     fixed = F.filter("spans", lambda s: s["kind"] < 3)
-    return found.select("doc.doc_id", *counts, F.sha2(spelled(fixed), 256).alias("base_sha256"), spelled(F.col("spans")).alias("spans"))
+    return found.select("doc.doc_id", *map(count, range(3)), F.sha2(spelled(fixed), 256).alias("base_sha256"), spelled(F.col("spans")).alias("spans"))
