@@ -1,11 +1,14 @@
 """Searches that visit only nearby cells, against brute force over all pairs."""
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from txnsentry.operators import clustering, knn
-from txnsentry.operators.cells import into_cells
+from txnsentry.operators.cells import Cells, into_cells
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +49,17 @@ def test_most_cells_are_skipped(table, clustered):
     assert visited < 0.2 * len(clustered) * (cells.counts > 0).sum()
 
 
+def test_many_centres_do_not_fill_the_memory():
+    random = np.random.default_rng(6)
+    cells, vectors = Cells(random.normal(size=(4096, 8)), "l2"), pd.Series(list(random.normal(size=(10_000, 8))))
+    tracemalloc.start()
+    homes = cells.homes(vectors)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(homes) == 10_000 and peak < 10_000 * 4096 * 8
+    assert homes.cell[9_999] == ((cells.centres - vectors[9_999]) ** 2).sum(axis=1).argmin()
+
+
 def test_small_tables(table):
     for n in (0, 1, 3):
         few = table.limit(n)
