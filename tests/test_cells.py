@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from txnsentry.operators import clustering, knn
-from txnsentry.operators.cells import Cells, into_cells
+from txnsentry.operators.cells import Cells, into_cells, past_every_cell
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +49,12 @@ def test_most_cells_are_skipped(table, clustered):
     assert visited < 0.2 * len(clustered) * (cells.counts > 0).sum()
 
 
+def test_points_are_not_copied_to_the_cells_that_they_reach(table):
+    rows = table.select(F.col("vec_id").alias("id"), F.col("embedding").alias("v"), F.lit(None).cast("double").alias("value"))
+    streams = past_every_cell(rows, rows.withColumn("cell", (F.col("id") % 50).cast("int")))
+    assert streams.count() == 2 * rows.count()
+
+
 def test_many_centres_do_not_fill_the_memory():
     random = np.random.default_rng(6)
     cells, vectors = Cells(random.normal(size=(4096, 8)), "l2"), pd.Series(list(random.normal(size=(10_000, 8))))
