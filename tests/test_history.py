@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from txnsentry.operators.history import history_features
-from txnsentry.operators.sequences import frequent_sequences
+from txnsentry.operators.sequences import category_stretches, frequent_sequences
 from txnsentry.plans import history as jobs
 
 TXN = "transaction_id string, customer_id string, merchant_id string, date timestamp_ntz, amount double"
@@ -75,3 +75,29 @@ def test_sequences_equal_all_subsequences(spark):
     assert {tuple(r.pattern): r.customers for r in found} == expected and max(map(len, expected)) >= 3
     assert all(r.length == len(r.pattern) and r.support == r.customers / len(bought) for r in found)
     assert frequent_sequences(table.limit(0)).count() == 0
+
+
+def test_a_customer_in_many_stretches_is_followed_through_them(spark):
+    draw = random.Random(4)
+    bought = {c: [(i, draw.choice("xyz")) for i in range(n)] for c, n in [("long", 90), ("none", 1), *((f"c{c}", 4) for c in range(8))]}
+    bought["late"] = [(i, "x") for i in range(50)] + [(50, "y"), (51, "z"), (52, "y")]
+    rows = [(c, place, category) for c, own in bought.items() for place, category in own]
+    table = spark.createDataFrame(rows, "customer_id string, place long, category string")
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "7")
+    try:
+        stretches = category_stretches(table, ["x", "y", "z"]).collect()
+        found = {tuple(r.pattern): r.customers for r in frequent_sequences(table.where("place < 60"), 0.25).collect()}
+    finally:
+        spark.conf.set(size, before)
+    # Each purchase is kept once, whatever its customer buys otherwise.
+    assert sum(len(s.codes) for s in stretches) == len(rows) and sum(s.customer_id == "long" for s in stretches) > 10
+
+    def held(pattern, own):
+        categories = iter(category for place, category in own if place < 60)
+        return all(category in categories for category in pattern)
+
+    for length in range(1, 5):
+        counts = {p: sum(held(p, own) for own in bought.values()) for p in itertools.product("xyz", repeat=length)}
+        assert {p: n for p, n in found.items() if len(p) == length} == {p: n for p, n in counts.items() if n >= 0.25 * len(bought)}

@@ -1,8 +1,20 @@
-"""Frequent ordered patterns in customers' purchases, grown one category at a time."""
+"""Frequent ordered patterns in customers' purchases, grown one category at a time.
+
+Purchases are sorted once and kept as stretches: lists of one customer's
+categories in order. Every round reads these lists and counts the patterns that
+may be frequent; only counts are shuffled. A customer whose purchases fill more
+than one stretch is never put together: each stretch says how far it carries a
+pattern from each of its beginnings, and these answers are followed in order.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnsentry.session import stored
@@ -10,59 +22,129 @@ from txnsentry.session import stored
 PATTERNS = "pattern array<string>, length int, customers long, support double"
 
 
-def next_places(purchases: DataFrame) -> DataFrame:
-    """For every purchase, and for each customer's beginning, where each category comes next.
+def category_stretches(purchases: DataFrame, categories: list[str]) -> DataFrame:
+    """``(customer_id, turn, whole, codes)``: each customer's purchases in order, as places in ``categories``.
 
-    Takes ``(customer_id, place, category)``; ``place`` is a struct that begins
-    with a time and orders a customer's purchases. Returns ``(customer_id, place,
-    category, next_place)``, with a null ``place`` for the beginning. Days are
-    looked at each by itself, and what follows a day comes from one row per
-    later day and category, so that a customer with very many purchases is
-    shared out.
+    ``whole`` tells that a stretch holds all of its customer's purchases. The
+    stretches of other customers follow each other by ``turn``.
     """
-    rows = purchases.withColumn("day", F.to_date(F.col("place")[purchases.schema["place"].dataType.names[0]]))
-    firsts = rows.groupBy("customer_id", "day", "category").agg(F.min("place").alias("first"))
-    # The category's first purchase on the next of its own days.
-    days = rows.select("customer_id", "day").distinct().join(rows.select("customer_id", "category").distinct(), "customer_id")
-    later = Window.partitionBy("customer_id", "category").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
-    follow = (days.join(firsts, ["customer_id", "day", "category"], "left")
-              .withColumn("after_day", F.min("first").over(later)))
-    same_day = Window.partitionBy("customer_id", "day", "category").orderBy(F.desc("place"), F.desc("own")) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    # Each purchase asks for every category that its customer has; its own row answers for earlier ones.
-    asked = rows.select("customer_id", "day", "place").join(follow.select("customer_id", "day", "category", "after_day"),
-                                                            ["customer_id", "day"])
-    answers = rows.select("customer_id", "day", "category", "place", F.lit(0).alias("own"), F.col("place").alias("found"))
-    both = asked.withColumn("own", F.lit(1)).unionByName(answers, allowMissingColumns=True)
-    onward = (both.withColumn("next_place", F.coalesce(F.min("found").over(same_day), "after_day")).where("own = 1")
-              .where("next_place is not null").select("customer_id", "place", "category", "next_place"))
-    begin = firsts.groupBy("customer_id", "category").agg(F.min("first").alias("next_place"))
-    return onward.unionByName(begin, allowMissingColumns=True)
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                customer = pd.factorize(batch.column("customer_id").to_pandas())[0]
+                starts = np.flatnonzero(np.diff(customer, prepend=-2))
+                # The customers at both ends may go on in the neighbouring batches.
+                whole = np.ones(len(starts), bool)
+                whole[[0, -1]] = False
+                codes = pa.ListArray.from_arrays(pa.array([*starts, len(customer)], pa.int32()), batch.column("code"))
+                yield pa.record_batch({"customer_id": batch.column("customer_id").take(pa.array(starts)),
+                                       "turn": batch.column("turn").take(pa.array(starts)), "whole": whole, "codes": codes})
+
+    code = F.array_position(F.array(*map(F.lit, categories)), F.col("category")).cast("int") - 1
+    rows = (purchases.select("customer_id", "place", code.alias("code")).where("code >= 0")
+            .repartitionByRange("customer_id", "place").sortWithinPartitions("customer_id", "place")
+            .select("customer_id", "code", F.monotonically_increasing_id().alias("turn")))
+    customer_type = purchases.schema["customer_id"].dataType.simpleString()
+    return rows.mapInArrow(run, f"customer_id {customer_type}, turn long, whole boolean, codes array<int>")
+
+
+def _next_places(codes: np.ndarray, n_categories: int) -> np.ndarray:
+    """For each category and place, the first place from there on that holds the category, or the end."""
+    end = len(codes)
+    places = np.full((n_categories, end + 1), end, np.int64)
+    places[codes, np.arange(end)] = np.arange(end)
+    return np.minimum.accumulate(places[:, ::-1], axis=1)[:, ::-1]
+
+
+def _whole_customers(patterns: list[tuple[int, ...]], n_categories: int):
+    """How many of the customers with one stretch have each pattern; common beginnings are followed once."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(len(patterns), np.int64)
+        for batch in batches:
+            sizes = np.diff(batch.column("codes").offsets.to_numpy())
+            places, ends = _next_places(batch.column("codes").flatten().to_numpy(), n_categories), np.cumsum(sizes)
+            followed, before = [(ends - sizes, ends)], ()
+            for i, pattern in enumerate(patterns):
+                shared = next((n for n, (a, b) in enumerate(zip(before, pattern)) if a != b), len(before))
+                del followed[shared + 1:]
+                for category in pattern[shared:]:
+                    at, ends = followed[-1]
+                    at = places[category, at]
+                    found = at < ends
+                    followed.append((at[found] + 1, ends[found]))
+                counts[i] += len(followed[-1][0])
+                before = pattern
+        yield pa.record_batch({"number": np.arange(len(patterns)), "customers": counts})
+    return run
+
+
+def _carried(patterns: np.ndarray, n_categories: int):
+    """For each stretch, pattern and number of its categories found before, how many are found after the stretch."""
+    n, length = patterns.shape
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            answers = []
+            for codes in batch.column("codes"):
+                places = _next_places(codes.values.to_numpy(), n_categories)
+                end, reached = places.shape[1] - 1, np.zeros((n, length), np.int16)
+                for first in range(length):
+                    at, reached[:, first] = np.zeros(n, np.int64), first
+                    for turn in range(first, length):
+                        at = places[patterns[:, turn], at]
+                        reached[:, first] += at < end
+                        at = np.minimum(at + 1, end)
+                answers.append(reached.tobytes())
+            yield pa.record_batch({"customer_id": batch.column("customer_id"), "turn": batch.column("turn"),
+                                   "reached": pa.array(answers, pa.binary())})
+    return run
+
+
+def _followed(n: int, length: int):
+    """The patterns that a customer's stretches hold one after the other."""
+    def run(stretches: pd.DataFrame) -> pd.DataFrame:
+        found = np.zeros(n, np.int64)
+        for answer in stretches.sort_values("turn")["reached"]:
+            reached = np.frombuffer(answer, np.int16).reshape(n, length)
+            found = np.where(found < length, reached[np.arange(n), np.minimum(found, length - 1)], length)
+        return pd.DataFrame({"number": np.flatnonzero(found == length), "customers": 1})
+    return run
+
+
+def count_patterns(stretches: DataFrame, patterns: list[tuple[int, ...]], n_categories: int) -> np.ndarray:
+    """How many customers have each of the patterns, which are sorted and of one length."""
+    schema = "number long, customers long"
+    whole = stretches.where("whole").select("codes").mapInArrow(_whole_customers(patterns, n_categories), schema)
+    customer_type = stretches.schema["customer_id"].dataType.simpleString()
+    cut = (stretches.where("not whole").select("customer_id", "turn", "codes")
+           .mapInArrow(_carried(np.array(patterns), n_categories), f"customer_id {customer_type}, turn long, reached binary")
+           .groupBy("customer_id").applyInPandas(_followed(len(patterns), len(patterns[0])), schema))
+    counts = np.zeros(len(patterns), np.int64)
+    for number, customers in whole.unionByName(cut).groupBy("number").agg(F.sum("customers")).collect():
+        counts[number] = customers
+    return counts
 
 
 def frequent_sequences(purchases: DataFrame, min_support: float = 0.1) -> DataFrame:
     """``(pattern, length, customers, support)`` of every ordered pattern that enough customers share.
 
-    Takes ``(customer_id, place, category)``. A customer is followed to the
-    earliest place where a pattern can end; the categories that still come
-    after it extend the pattern. Only patterns that are frequent themselves
-    are extended. An empty table has no patterns.
+    Takes ``(customer_id, place, category)``; ``place`` orders a customer's
+    purchases. A pattern is counted only if it is a frequent one with a category
+    added and stays frequent without its first. An empty table has no patterns.
     """
-    spark = purchases.sparkSession
-    steps = stored(next_places(purchases), "next-places")
-    n = steps.select("customer_id").distinct().count()
-    held = (steps.where("place is null")
-            .select("customer_id", F.array("category").alias("pattern"), F.col("next_place").alias("place")))
-    found = spark.createDataFrame([], PATTERNS)
-    while True:
-        held = stored(held, "held-patterns")
-        counts = stored(held.groupBy("pattern").agg(F.count(F.lit(1)).alias("customers"))
-                        .where(F.col("customers") >= F.lit(min_support) * n - 1e-9), "frequent-patterns")
-        if counts.isEmpty():
-            return found
-        found = found.unionByName(counts.select("pattern", F.size("pattern").alias("length"), "customers",
-                                                (F.col("customers") / n).alias("support")))
-        onward = held.join(counts.select("pattern"), "pattern", "left_semi").join(
-            steps.where("place is not null"), ["customer_id", "place"])
-        held = onward.select("customer_id", F.concat("pattern", F.array("category")).alias("pattern"),
-                             F.col("next_place").alias("place"))
+    purchases = stored(purchases.select("customer_id", "place", "category"), "purchases")
+    bought = stored(purchases.select("customer_id", "category").distinct(), "bought-categories")
+    n = bought.select("customer_id").distinct().count()
+    least = min_support * n - 1e-9
+    single = bought.groupBy("category").count().where(F.col("count") >= F.lit(least)).orderBy("category").collect()
+    found = [([r["category"]], 1, r["count"], r["count"] / n) for r in single]
+    categories = [r["category"] for r in single if r["category"] is not None]
+    frequent = {(code,) for code in range(len(categories))}
+    stretches = stored(category_stretches(purchases, categories), "category-stretches") if categories else None
+    while frequent:
+        patterns = sorted((*p, code) for p in frequent for code in range(len(categories)) if (*p[1:], code) in frequent)
+        counts = count_patterns(stretches, patterns, len(categories)) if patterns else []
+        frequent = {p for p, customers in zip(patterns, counts) if customers >= least}
+        found += [([categories[code] for code in p], len(p), int(customers), int(customers) / n)
+                  for p, customers in zip(patterns, counts) if customers >= least]
+    return purchases.sparkSession.createDataFrame(found, PATTERNS)
