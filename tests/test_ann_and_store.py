@@ -99,3 +99,37 @@ def test_recall_over_few_vectors(spark):
     every = ann.recall_by_probe(table, (5,), k=3, n_cells=2).first()
     assert tuple(every) == (5, 12, 1.0, 1.0)
     assert tuple(ann.recall_by_probe(table.limit(0), (5,)).first()) == (5, 0, None, None)
+
+
+def test_queries_pass_over_probed_cells_beyond_their_reach():
+    draw = np.random.default_rng(7)
+    centres = draw.normal(size=(30, 6)) * 10
+    rows = np.repeat(centres, 40, axis=0) + draw.normal(size=(1200, 6))
+    homes = ((rows[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+    probes = ann.Probes(centres, nprobe=5)
+    queries = rows[homes == 3]
+    apart = np.sqrt(((queries[:, None] - rows) ** 2).sum(axis=2))
+    near = [set(cells[:5]) for cells in np.argsort(((queries[:, None] - centres) ** 2).sum(axis=2), axis=1)]
+    asked = looked = 0
+    for turn, cell in enumerate(probes.turns[3]):
+        probing = [q for q, cells in enumerate(near) if cell in cells]
+        assert probes.reached_from(queries, turn, np.full(len(queries), np.inf)).tolist() == probing
+        reached = probes.reached_from(queries, turn, np.full(len(queries), 4.0)).tolist()
+        assert set(reached) >= {q for q in probing if (apart[q, homes == cell] <= 4.0).any()}
+        asked, looked = asked + len(probing), looked + len(reached)
+    assert asked == 5 * len(queries) and looked < asked / 2
+
+
+def test_cell_search_equals_brute_force_within_the_probed_cells(spark):
+    draw = np.random.default_rng(8)
+    centres = draw.normal(size=(12, 4)) * 3
+    rows = np.concatenate([np.repeat(centres, 25, axis=0) + draw.normal(size=(300, 4)), np.zeros((60, 4))])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = ann.knn_join_ivf(table, k=6, nprobe=3, centroids=centres).toPandas().sort_values(["query_id", "rank"])
+    from_centres = ((rows[:, None] - centres) ** 2).sum(axis=2)
+    probed = np.argsort(from_centres, axis=1, kind="stable")[:, :3]
+    for query, own in found.groupby("query_id"):
+        ids = np.flatnonzero(np.isin(from_centres.argmin(axis=1), probed[query]))
+        apart = ((rows[ids] - rows[query]) ** 2).sum(axis=1)
+        assert own.neighbor_id.tolist() == ids[np.lexsort((ids, apart))][:6].tolist()
+    assert found.query_id.nunique() == len(rows)
