@@ -133,3 +133,16 @@ def test_cell_search_equals_brute_force_within_the_probed_cells(spark):
         apart = ((rows[ids] - rows[query]) ** 2).sum(axis=1)
         assert own.neighbor_id.tolist() == ids[np.lexsort((ids, apart))][:6].tolist()
     assert found.query_id.nunique() == len(rows)
+
+
+def test_hashed_search_finds_every_copy_itself(spark):
+    draw = np.random.default_rng(9)
+    rows = np.concatenate([draw.normal(size=(40, 4)), np.ones((50, 4))])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    for block_rows in (4096, 7):
+        found = ann.knn_join_lsh(table, k=5, block_rows=block_rows).toPandas().sort_values(["query_id", "rank"])
+        assert found[found["rank"] == 1].neighbor_id.tolist() == list(range(90))
+        last = found[found.query_id == 89]
+        assert last.neighbor_id.tolist() == [89, 40, 41, 42, 43] and not last.distance.any()
+        apart = ((rows[found.query_id] - rows[found.neighbor_id]) ** 2).sum(axis=1)
+        assert np.allclose(found.distance, apart) and not found.duplicated(["query_id", "neighbor_id"]).any()
