@@ -146,3 +146,16 @@ def test_hashed_search_finds_every_copy_itself(spark):
         assert last.neighbor_id.tolist() == [89, 40, 41, 42, 43] and not last.distance.any()
         apart = ((rows[found.query_id] - rows[found.neighbor_id]) ** 2).sum(axis=1)
         assert np.allclose(found.distance, apart) and not found.duplicated(["query_id", "neighbor_id"]).any()
+
+
+def test_distances_by_product_codes_are_those_of_the_named_centroids(spark):
+    draw = np.random.default_rng(10)
+    rows, books = draw.normal(size=(120, 4)), draw.normal(size=(2, 6, 2))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = ann.knn_join_pq(table, k=8, codebooks=books, n_cells=5, nprobe=5).toPandas().sort_values(["query_id", "rank"])
+    codes = np.stack([((rows[:, None, 2 * s:2 * s + 2] - books[s]) ** 2).sum(axis=2).argmin(axis=1) for s in range(2)], axis=1)
+    named = books[np.arange(2), codes].reshape(120, 4)
+    for query, own in found.groupby("query_id"):
+        apart = ((rows[query] - named) ** 2).sum(axis=1)
+        assert own.neighbor_id.tolist() == np.lexsort((np.arange(120), apart))[:8].tolist()
+        assert np.allclose(own.distance, np.sort(apart)[:8])
