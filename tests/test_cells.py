@@ -55,6 +55,30 @@ def test_points_are_not_copied_to_the_cells_that_they_reach(table):
     assert streams.count() == 2 * rows.count()
 
 
+def test_vectors_are_prepared_once(spark, table):
+    prepared = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(vec_id):
+        prepared.add(1)
+        return vec_id
+
+    into_cells(table.select(counted("vec_id").alias("id"), F.col("embedding").alias("v")), "l2")
+    assert prepared.value == table.count()
+
+
+@pytest.mark.parametrize("scale", [1.0, 1e19, 1e-22])
+def test_single_precision_loses_no_pair(scale):
+    random = np.random.default_rng(8)
+    queries = random.normal(size=(300, 16)) * scale
+    others = np.concatenate([random.normal(size=(300, 16)) * scale, queries[:50] + 1e-3 * scale])
+    apart = ((queries[:, None] - others[None]) ** 2).sum(axis=2)
+    limit = np.sort(apart, axis=1)[:, 4]
+    rows, cols = map(np.concatenate, zip(*knn.pairs_within(queries, others, limit)))
+    assert set(zip(*np.nonzero(apart <= limit[:, None]))) <= set(zip(rows, cols))
+    assert len(rows) < 6 * len(queries)
+
+
 def test_many_centres_do_not_fill_the_memory():
     random = np.random.default_rng(6)
     cells, vectors = Cells(random.normal(size=(4096, 8)), "l2"), pd.Series(list(random.normal(size=(10_000, 8))))
