@@ -4,6 +4,7 @@ import tracemalloc
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,3 +114,21 @@ def test_clusters_do_not_depend_on_the_cells(table, clustered):
     numbers = {old: i for i, old in enumerate(sorted(set(final) - {-1}))} | {-1: -1}
     found = clustering.dbscan(table, eps=0.01, cell_rows=30, block_rows=50).toPandas().set_index("vec_id").cluster
     assert found.loc[range(len(near))].tolist() == [numbers[i] for i in final]
+
+
+def test_core_vectors_leave_once_they_have_enough_neighbours():
+    rows = 1.0 + np.random.default_rng(9).normal(size=(500, 8)) * 1e-3
+    batch = pa.RecordBatch.from_pydict({
+        "group": np.zeros(1000, np.int32), "cell": np.concatenate([np.full(500, -1), np.repeat(np.arange(10), 50)]).astype(np.int32),
+        "id": np.tile(np.arange(500), 2), "v": pa.array(np.tile(rows, (2, 1)).tolist()), "value": np.ones(1000, np.int64)})
+    cells = Cells(np.ones((10, 8)) / np.sqrt(8), "cosine", np.ones(10), np.full(10, 50))
+    [counted] = clustering._degree_kernel(cells, 0.1, 5)([batch])
+    assert set(counted.column("degree").to_pylist()) == {50}
+
+
+def test_adjacency_is_that_of_double_precision():
+    unit = knn.unit_rows(np.random.default_rng(10).normal(size=(400, 8)))
+    alike = unit @ unit.T
+    eps = 1 - np.sort(alike.ravel())[-9000] + 1e-9  # single precision cannot tell this pair from the limit
+    rows, cols = map(np.concatenate, zip(*clustering._adjacent(unit, unit, np.arange(400), eps)))
+    assert set(zip(rows, cols)) == set(zip(*np.nonzero(alike >= 1 - eps)))

@@ -5,8 +5,8 @@ into cells of nearby ones; all cells stream past a few large groups of vectors,
 and a vector is compared with the cells that may hold another within ε. That
 happens three times:
 
-1. degree pass: per vector, the number of vectors within ε (self included)
-   is counted; a core vector has at least ``min_samples``;
+1. degree pass: per vector, the vectors within ε (self included) are counted
+   up to ``min_samples``, which make it a core vector;
 2. forest pass: each group of cores is joined as far as the cores that
    stream past connect it, and every one of these is linked to the group once,
    so a dense clump costs a handful of edges instead of all its pairs;
@@ -29,27 +29,34 @@ from pyspark.sql import functions as F
 
 from txnsentry.functions.vectors import cosine_distance
 from txnsentry.operators.cells import BLOCK_ROWS, CELL_ROWS, Cells, groups_and_cells, into_cells, past_every_cell
-from txnsentry.operators.knn import unit_rows
+from txnsentry.operators.knn import tiles_below, unit_rows
 from txnsentry.session import stored
 
-TILE = 256
-
 
 def _adjacent(Q: np.ndarray, C: np.ndarray, some: np.ndarray, eps: float):
-    """Pairs of ``some`` rows of ``Q`` and of all rows of ``C`` within ``eps``, a tile at a time; rows have length 1."""
-    for a in range(0, len(some), TILE):
-        part = some[a:a + TILE]
-        row, col = np.divmod(np.flatnonzero(Q[part] @ C.T >= 1.0 - eps), len(C))
-        yield part[row], col
-
+    """Pairs of ``some`` rows of ``Q`` and of all rows of ``C`` within ``eps``, a tile at a time; rows have length 1.
 
-def _degree_kernel(cells: Cells, eps: float):
+    Single-precision products tell most pairs apart; those too near to ``eps`` for them are computed again in double.
+    """
+    doubt, least = 8 * (Q.shape[1] + 6) * 2.0 ** -24, 1.0 - eps
+    left = np.column_stack([-Q[some], np.full(len(some), least - doubt)]).astype(np.float32)
+    right = np.column_stack([C, np.ones(len(C))]).astype(np.float32).T
+    for row, col, short in tiles_below(left, right):
+        near = short <= -2 * doubt
+        again = np.flatnonzero(~near)
+        near[again] = (Q[some[row[again]]] * C[col[again]]).sum(axis=1) >= least
+        yield some[row[near]], col[near]
+
+
+def _degree_kernel(cells: Cells, eps: float, enough: int):
+    """Counts the vectors within ``eps`` of each one, which leaves once it has ``enough`` of them."""
     def run(batches):
-        for ids, Q, _, hosts in groups_and_cells(batches):
-            Q, degree = unit_rows(Q), np.zeros(len(ids))
+        for ids, Q, own, hosts in groups_and_cells(batches):
+            Q, degree = unit_rows(Q), np.where(own >= enough, own, 0).astype(np.float64)
             for cell, _, C, copies in hosts:
-                for row, col in _adjacent(Q, unit_rows(C), cells.reached_from(Q, cell, math.sqrt(2 * eps)), eps):
-                    degree += np.bincount(row, copies[col], minlength=len(ids))
+                near = cells.reached_from(Q, cell, math.sqrt(2 * eps))
+                for row, col in _adjacent(Q, unit_rows(C), near[degree[near] < enough], eps):
+                    np.add.at(degree, row, copies[col])
             yield pa.RecordBatch.from_pydict({"id": ids, "degree": degree.astype(np.int64)})
     return run
 
@@ -166,7 +173,7 @@ def dbscan(vectors: DataFrame, eps: float = 0.3, min_samples: int = 5, id_col: s
         return some.select("id", "v", F.col(value).cast("long").alias("value"), "cell")
 
     every = rows(points, "copies")
-    degree = past_every_cell(every, every, block_rows).mapInArrow(_degree_kernel(cells, eps), "id long, degree long")
+    degree = past_every_cell(every, every, block_rows).mapInArrow(_degree_kernel(cells, eps, min_samples), "id long, degree long")
     flagged = stored(points.join(degree, "id", "left").withColumn(
         "core", F.coalesce(F.col("degree"), F.lit(0)) >= F.lit(min_samples)).drop("degree"), "core-vectors")
     cores = rows(flagged.where("core"), "copies")
