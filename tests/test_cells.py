@@ -56,6 +56,16 @@ def test_points_are_not_copied_to_the_cells_that_they_reach(table):
     assert streams.count() == 2 * rows.count()
 
 
+def test_groups_meet_only_cells_within_their_span(table):
+    distinct = table.groupBy(F.col("embedding").alias("v")).agg(F.min("vec_id").alias("id"))
+    cells, members = into_cells(distinct, "l2", cell_rows=5)
+    rows = members.select("id", "v", F.lit(None).cast("double").alias("value"), "cell", (F.col("apart") + 1.0).alias("span"))
+    n, moved = rows.count(), past_every_cell(rows, rows, 75, cells)
+    groups = moved.select("group").distinct().count()
+    assert groups > 6 and moved.where("turn < 0").count() == n
+    assert moved.where("turn >= 0").count() < n * groups / 2
+
+
 def test_vectors_are_prepared_once(spark, table):
     prepared = spark.sparkContext.accumulator(0)
 
