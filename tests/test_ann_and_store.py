@@ -1,5 +1,7 @@
 """Approximate joins meet their recall bounds; stores round-trip exactly."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -159,3 +161,13 @@ def test_distances_by_product_codes_are_those_of_the_named_centroids(spark):
         apart = ((rows[query] - named) ** 2).sum(axis=1)
         assert own.neighbor_id.tolist() == np.lexsort((np.arange(120), apart))[:8].tolist()
         assert np.allclose(own.distance, np.sort(apart)[:8])
+
+
+def test_codebook_training_compares_few_rows_at_a_time():
+    draw = np.random.default_rng(11)
+    rows = draw.normal(size=(40_000, 4))
+    tracemalloc.start()
+    centres = ann._kmeans_numpy(rows, 100, draw, iters=2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert centres.shape == (100, 4) and peak < 40_000 * 100 * 8
